@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: compute once, write to the shared checkpoint folder, cut lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a fresh parquet table under the shared checkpoint folder and
+    read it back, which cuts lineage and survives the loss of executors."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize_observed(df: DataFrame, metrics: list, keep=None) -> tuple[DataFrame, dict]:
+    """Materialize ``df`` (rows passing ``keep``, when given) and compute the aggregate
+    ``metrics`` over all of its rows in the same job."""
+    from pyspark.sql import Observation
+
+    obs = Observation(f"obs_{uuid.uuid4().hex}")
+    observed = df.observe(obs, *metrics)
+    if keep is not None:
+        observed = observed.filter(keep)
+    out = materialize(observed)
+    return out, obs.get
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
