@@ -22,7 +22,7 @@ from lowrank.operators.transforms import (
     reconstruction_error as error_op, standardize, unpivot,
 )
 from lowrank.session import broadcast_if_small, materialize
-from lowrank.sources.profiles import valid_profiles, validate_profiles
+from lowrank.sources.profiles import CURRENT_ROWS_SQL, valid_profiles, validate_profiles
 from lowrank.sources.tables import LAYOUT_ROWS, catalogue, dim_ok
 from lowrank.plans.states import latest_states
 
@@ -328,3 +328,52 @@ def approx_distinct_samples(spark: SparkSession, folder: str, rsd: float = 0.01)
         F.count(F.lit(1)).alias("n_profiles"),
         F.approx_count_distinct("sample_code", rsd).alias("approx_samples"),
     )
+
+
+# Reference SQL (DuckDB) for the per-feature statistics of the valid rows.
+VALID_CELLS_SQL = CURRENT_ROWS_SQL + """
+, cells AS (
+  SELECT dataset, profile_id, (generate_subscripts(features, 1) - 1)::INTEGER AS feature,
+         unnest(features) AS value
+  FROM cls WHERE row_class = 'valid'
+)
+"""
+
+COLUMN_MEANS_SQL = VALID_CELLS_SQL + """
+SELECT dataset, feature, count(*)::BIGINT AS n_rows, avg(value) AS mean
+FROM cells GROUP BY dataset, feature
+"""
+
+FEATURE_SUMMARY_SQL = VALID_CELLS_SQL + """
+SELECT dataset, feature, count(*)::BIGINT AS n_rows, avg(value) AS mean,
+       stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value
+FROM cells GROUP BY dataset, feature
+"""
+
+CENTERED_FROBENIUS_SQL = VALID_CELLS_SQL + """
+SELECT dataset, max(n)::BIGINT AS n_rows, sum(n * v) AS frob_sq, sqrt(sum(n * v)) AS frob_norm
+FROM (SELECT dataset, feature, count(*) AS n, var_pop(value) AS v FROM cells GROUP BY ALL)
+GROUP BY dataset
+"""
+
+UNPIVOT_FEATURES_SQL = VALID_CELLS_SQL + """
+SELECT dataset, profile_id, feature, value FROM cells
+"""
+
+LATEST_MODEL_STATE_SQL = """
+SELECT s.dataset, s.state_id, s.iteration, s.dim, s.noise_var, s.saved_at
+FROM model_states s JOIN datasets d USING (dataset)
+WHERE s.dim = d.target_dim AND len(s.loadings) = d.n_features * s.dim
+QUALIFY row_number() OVER (PARTITION BY s.dataset ORDER BY s.iteration DESC, s.saved_at DESC) = 1
+"""
+
+PROJECT_ROWS_SQL = VALID_CELLS_SQL + """
+, st AS (""" + LATEST_MODEL_STATE_SQL.replace("s.saved_at\n", "s.saved_at, s.loadings\n") + """
+), prod AS (
+  SELECT c.dataset, c.profile_id, k, sum(c.value * st.loadings[c.feature * st.dim + k + 1]) AS z
+  FROM cells c JOIN st USING (dataset), range(0, st.dim) r(k)
+  WHERE EXISTS (SELECT 1 FROM datasets d WHERE d.dataset = c.dataset AND d.layout = 'rows')
+  GROUP BY ALL
+)
+SELECT dataset, profile_id, list(z ORDER BY k) AS reduced FROM prod GROUP BY dataset, profile_id
+"""

@@ -155,3 +155,15 @@ def lineitem_sparse_frobenius(spark: SparkSession, folder: str) -> DataFrame:
     return frob.join(n_cols.withColumn("dataset", F.lit("lineitem")), "dataset").select(
         "n_rows", "n_cols", "frob_sq"
     )
+
+
+# Reference SQL (DuckDB): Σ y² − Σⱼ (Σ column j)² / N over the order × part cells.
+LINEITEM_SPARSE_FROBENIUS_SQL = """
+WITH li AS (SELECT * FROM lineitem
+            WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL AND l_quantity IS NOT NULL),
+c AS (SELECT l_orderkey, l_partkey, sum(l_quantity) AS v FROM li GROUP BY ALL),
+n AS (SELECT count(DISTINCT l_orderkey) AS n_rows, count(DISTINCT l_partkey) AS n_cols FROM li)
+SELECT n.n_rows::BIGINT AS n_rows, n.n_cols::BIGINT AS n_cols,
+       (SELECT sum(v * v) FROM c) - (SELECT sum(s * s) FROM (SELECT sum(v) AS s FROM c GROUP BY l_partkey)) / n.n_rows AS frob_sq
+FROM n
+"""

@@ -134,3 +134,45 @@ def cells_to_dense_rows(spark: SparkSession, folder: str, max_width: int = 1024)
         lambda j: F.coalesce(F.col("_m")[j], F.lit(0.0)),
     )
     return rows.select("dataset", "row_key", dense.alias("features"))
+
+
+# Reference SQL (DuckDB) for the sparse jobs.
+CLEAN_CELLS_SQL = """
+WITH e AS (
+  SELECT s.*, d.n_features,
+         CASE WHEN s.value IS NULL THEN 'null_value'
+              WHEN s.col_idx < 0 OR s.col_idx >= d.n_features THEN 'bad_column' END AS reason
+  FROM sparse_cells s JOIN datasets d USING (dataset) WHERE d.layout = 'cells'
+), c AS (
+  SELECT dataset, row_key, col_idx, sum(value) AS value FROM e WHERE reason IS NULL
+  GROUP BY ALL HAVING sum(value) <> 0
+), n AS (SELECT dataset, count(DISTINCT row_key) AS n_rows FROM e GROUP BY dataset)
+"""
+
+SPARSE_CELLS_CLEAN_SQL = CLEAN_CELLS_SQL + "SELECT dataset, row_key, col_idx, value FROM c"
+
+SPARSE_MATRIX_SHAPE_SQL = CLEAN_CELLS_SQL + """
+SELECT e.dataset, any_value(n.n_rows)::BIGINT AS n_rows, any_value(e.n_features)::INTEGER AS n_cols,
+       count(*)::BIGINT AS n_entries,
+       count(*) FILTER (WHERE reason = 'null_value')::BIGINT AS n_null_value,
+       count(*) FILTER (WHERE reason = 'bad_column')::BIGINT AS n_bad_column,
+       coalesce(any_value(z.n_nonzero), 0)::BIGINT AS n_nonzero
+FROM e JOIN n USING (dataset)
+LEFT JOIN (SELECT dataset, count(*) AS n_nonzero FROM c GROUP BY dataset) z USING (dataset)
+GROUP BY e.dataset
+"""
+
+SPARSE_COLUMN_MEANS_SQL = CLEAN_CELLS_SQL + """
+SELECT c.dataset, c.col_idx, sum(c.value) / any_value(n.n_rows) AS mean
+FROM c JOIN n USING (dataset) GROUP BY c.dataset, c.col_idx
+"""
+
+SPARSE_CENTERED_FROBENIUS_SQL = CLEAN_CELLS_SQL + """
+, mu AS (SELECT c.dataset, c.col_idx, sum(c.value) / any_value(n.n_rows) AS mu
+         FROM c JOIN n USING (dataset) GROUP BY ALL)
+SELECT n.dataset, n.n_rows::BIGINT AS n_rows,
+       coalesce((SELECT sum((c.value - mu.mu) ^ 2 - mu.mu ^ 2) FROM c JOIN mu USING (dataset, col_idx)
+                 WHERE c.dataset = n.dataset), 0)
+       + n.n_rows * coalesce((SELECT sum(mu ^ 2) FROM mu WHERE mu.dataset = n.dataset), 0) AS frob_sq
+FROM n
+"""

@@ -114,3 +114,58 @@ def matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
             | (F.col("max_width") != F.col("declared_width")),
         )
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
+CURRENT_ROWS_SQL = """
+WITH cur AS (
+  SELECT * FROM profiles
+  QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY received_at DESC) = 1
+), cls AS (
+  SELECT cur.*, d.n_features, d.target_dim,
+         (d.target_dim >= 1 AND d.target_dim <= d.n_features) AS dim_ok,
+         CASE WHEN features IS NULL THEN 'null_array'
+              WHEN len(features) <> d.n_features THEN 'wrong_width'
+              WHEN len(list_filter(features, lambda x: x IS NULL OR NOT isfinite(x))) > 0 THEN 'bad_cell'
+              ELSE 'valid' END AS row_class
+  FROM cur JOIN datasets d USING (dataset)
+  WHERE d.layout = 'rows'
+)
+"""
+
+UPSERT_PROFILES_SQL = """
+SELECT profile_id, dataset, sample_code, class_name, features, measured_at, received_at,
+       batch_no, source_file, comment
+FROM profiles
+QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY received_at DESC) = 1
+"""
+
+VALIDATE_PROFILES_SQL = CURRENT_ROWS_SQL + """
+SELECT d.dataset,
+       count(c.profile_id)::BIGINT AS n_current,
+       count(*) FILTER (WHERE c.row_class = 'null_array')::BIGINT AS n_null_array,
+       count(*) FILTER (WHERE c.row_class = 'wrong_width')::BIGINT AS n_wrong_width,
+       count(*) FILTER (WHERE c.row_class = 'bad_cell')::BIGINT AS n_bad_cell,
+       count(*) FILTER (WHERE c.row_class = 'valid')::BIGINT AS n_valid,
+       (d.target_dim >= 1 AND d.target_dim <= d.n_features) AS dim_ok,
+       (d.target_dim >= 1 AND d.target_dim <= d.n_features)
+         AND count(*) FILTER (WHERE c.row_class = 'valid') >= 2 AS fit_ok
+FROM datasets d LEFT JOIN cls c USING (dataset)
+WHERE d.layout = 'rows'
+GROUP BY d.dataset, d.target_dim, d.n_features
+"""
+
+PROFILE_QUARANTINE_SQL = CURRENT_ROWS_SQL + """
+SELECT profile_id, dataset, received_at,
+       CASE WHEN NOT dim_ok THEN 'bad_dim' ELSE row_class END AS reason
+FROM cls
+WHERE NOT dim_ok OR row_class <> 'valid'
+"""
+
+MATRIX_SHAPE_SQL = CURRENT_ROWS_SQL + """
+SELECT dataset, count(*)::BIGINT AS n_rows, min(len(features))::INTEGER AS min_width,
+       max(len(features))::INTEGER AS max_width, any_value(n_features)::INTEGER AS declared_width,
+       (min(len(features)) <> any_value(n_features) OR max(len(features)) <> any_value(n_features)) AS ragged
+FROM cls WHERE features IS NOT NULL
+GROUP BY dataset
+"""

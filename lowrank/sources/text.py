@@ -104,3 +104,39 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     return number_lines(raw).select("path", "line_no", "line")
+
+
+# Reference SQL (DuckDB) for the text-matrix jobs.
+PARSED_TEXT_SQL = r"""
+WITH t AS (
+  SELECT m.path, m.line_no, m.line, d.dataset, d.n_features, d.target_dim,
+         list_transform(string_split(m.line, ','), lambda f: regexp_replace(f, '^[ \t\r]+|[ \t\r]+$', '', 'g')) AS fields
+  FROM matrix_text m
+  JOIN datasets d ON d.dataset = regexp_extract(m.path, 'landing/text/([^/]+)/', 1) AND d.layout = 'text'
+), p AS (
+  SELECT *, CASE WHEN regexp_replace(line, '[ \t\r]', '', 'g') = '' THEN 'blank'
+                 WHEN len(fields) <> n_features THEN 'wrong_width'
+                 WHEN len(list_filter(fields, lambda f: NOT regexp_full_match(f, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))) > 0 THEN 'bad_field'
+                 ELSE 'row' END AS status
+  FROM t
+)
+"""
+
+TEXT_LINE_QUARANTINE_SQL = PARSED_TEXT_SQL + """
+SELECT dataset, path, line_no, status AS reason, line FROM p WHERE status IN ('wrong_width', 'bad_field')
+"""
+
+TEXT_MATRIX_REPORT_SQL = PARSED_TEXT_SQL + """
+SELECT d.dataset,
+       count(DISTINCT p.path)::BIGINT AS n_files, count(p.line)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE status = 'blank')::BIGINT AS n_blank,
+       count(*) FILTER (WHERE status = 'row')::BIGINT AS n_rows,
+       count(*) FILTER (WHERE status = 'wrong_width')::BIGINT AS n_wrong_width,
+       count(*) FILTER (WHERE status = 'bad_field')::BIGINT AS n_bad_field,
+       count(DISTINCT CASE WHEN status = 'row' THEN list_transform(fields, lambda f: f::DOUBLE) END)::BIGINT AS n_distinct_rows,
+       (d.target_dim >= 1 AND d.target_dim <= d.n_features) AS dim_ok,
+       (d.target_dim >= 1 AND d.target_dim <= d.n_features) AND count(*) FILTER (WHERE status = 'row') >= 2 AS run_ok
+FROM datasets d LEFT JOIN p USING (dataset)
+WHERE d.layout = 'text'
+GROUP BY d.dataset, d.target_dim, d.n_features
+"""
