@@ -257,8 +257,12 @@ def latent_gram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconstruction_term(spark: SparkSession, folder: str) -> DataFrame:
-    """``ss3 = Σ x·(C′ᵀy)`` with scores of the saved state and C′ one EM step later."""
-    from lowrank.functions.arrays import dot, row_major_to_columns, times_columns
+    """``ss3 = Σ x·(C′ᵀy)`` with scores of the saved state and C′ one EM step later.
+
+    The scores sum to zero, so the row is centred first: the same number, without the
+    rounding of ``Σx`` being multiplied by ``C′ᵀμ`` on data far from the origin.
+    """
+    from lowrank.functions.arrays import dot, row_major_to_columns, subtract, times_columns
 
     scored, _ = _scored_rows(spark, folder)
     new = em_step_fits(spark, folder).select(
@@ -266,7 +270,7 @@ def reconstruction_term(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         scored.join(F.broadcast(new), "dataset")
-        .withColumn("_t", dot("scores", times_columns("features", "_new_cols")))
+        .withColumn("_t", dot("scores", times_columns(subtract("features", "means"), "_new_cols")))
         .groupBy("dataset")
         .agg(F.sum("_t").alias("ss3"))
     )
