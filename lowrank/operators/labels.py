@@ -39,3 +39,15 @@ def first_seen(rows: DataFrame, key: str, label: str, order_cols: list[str]) ->
     return first.withColumn("rank", F.row_number().over(w).cast("int")).select(
         key, label, *[F.col(f"_first.{c}").alias(f"first_{c}") for c in order_cols], "rank"
     )
+
+
+def encode_with_list(df: DataFrame, col: str, classes: list[str], out: str = "class_code") -> DataFrame:
+    """Replace ``col`` by its 0-based position in ``classes`` (exact text); null when unlisted.
+
+    The list is a literal map in the plan, so it suits short caller-supplied lists; long
+    dictionaries go through ``encode`` with a table.
+    """
+    pairs = []
+    for i, c in enumerate(classes):
+        pairs += [F.lit(c), F.lit(i)]
+    return df.withColumn(out, F.try_element_at(F.create_map(*pairs), F.col(col)))

@@ -22,7 +22,7 @@ from lowrank.operators.transforms import (
     reconstruction_error as error_op, standardize, unpivot,
 )
 from lowrank.session import broadcast_if_small, materialize
-from lowrank.sources.profiles import CURRENT_ROWS_SQL, valid_profiles, validate_profiles
+from lowrank.sources.profiles import CURRENT_ROWS_SQL, valid_profiles
 from lowrank.sources.tables import LAYOUT_ROWS, catalogue, dim_ok
 from lowrank.plans.states import latest_states
 
@@ -115,11 +115,13 @@ def fit_runs(mom: DataFrame, cat: DataFrame, dim_col: str = "target_dim") -> Dat
     )
 
 
-def _log_refusals(spark: SparkSession, folder: str) -> None:
-    refused = validate_profiles(spark, folder).filter(~F.col("fit_ok")).select("dataset").collect()
-    for r in refused:
-        log.warning("dataset %s is refused: no valid target_dim or fewer than 2 valid rows",
-                    r["dataset"])
+def log_refusals(spark: SparkSession, folder: str, fits: DataFrame, layout: str) -> None:
+    """Warn about catalogue datasets of ``layout`` that the materialized ``fits`` lack."""
+    fitted = {r["dataset"] for r in fits.select("dataset").collect()}
+    for r in catalogue(spark, folder, layout).select("dataset").collect():
+        if r["dataset"] not in fitted:
+            log.warning("dataset %s is refused: its target_dim is outside 1..D or it has fewer "
+                        "than 2 valid rows", r["dataset"])
 
 
 def fit_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +131,9 @@ def fit_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def fitted_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted models, computed once and checkpointed (one small row per dataset)."""
-    return materialize(fit_profiles(spark, folder))
+    fits = materialize(fit_profiles(spark, folder))
+    log_refusals(spark, folder, fits, LAYOUT_ROWS)
+    return fits
 
 
 FIT_SUMMARY = ["dataset", "n_rows", "n_features", "dim", "iterations", "status", "noise_var", "frob_sq"]

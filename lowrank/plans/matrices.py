@@ -18,7 +18,7 @@ from lowrank.operators.moments import moments
 from lowrank.operators.ordering import number_rows
 from lowrank.session import broadcast_if_small, materialize
 from lowrank.sources.sinks import text_lines, write_lines_per_dataset, write_ordered_lines
-from lowrank.sources.text import parse_lines, read_matrix_text, read_text_files, text_matrix_report
+from lowrank.sources.text import parse_lines, read_matrix_text, read_text_files
 
 log = logging.getLogger(__name__)
 
@@ -55,19 +55,23 @@ def components_text(fits: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- text datasets
 
 def _text_params(spark: SparkSession, folder: str) -> DataFrame:
-    rep = text_matrix_report(spark, folder)
-    for r in rep.filter(~F.col("run_ok")).select("dataset").collect():
-        log.warning("text dataset %s is refused: invalid target_dim or fewer than 2 rows", r["dataset"])
-    from lowrank.sources.tables import LAYOUT_TEXT, catalogue
+    """Fit parameters of text datasets with a valid target_dim (the row count is checked by
+    the fit itself, which needs at least 2 rows)."""
+    from lowrank.sources.tables import LAYOUT_TEXT, catalogue, dim_ok
 
-    ok = rep.filter("run_ok").select("dataset")
-    return catalogue(spark, folder, LAYOUT_TEXT).join(ok, "dataset").select(
+    return catalogue(spark, folder, LAYOUT_TEXT).filter(dim_ok()).select(
         "dataset", "target_dim", "max_iters", "tolerance"
     )
 
 
 def text_fits(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(fit_keyed(read_matrix_text(spark, folder), _text_params(spark, folder)))
+    """Fits of the text datasets that pass the report's run check, computed once."""
+    from lowrank.plans.dense import log_refusals
+    from lowrank.sources.tables import LAYOUT_TEXT
+
+    fits = materialize(fit_keyed(read_matrix_text(spark, folder), _text_params(spark, folder)))
+    log_refusals(spark, folder, fits, LAYOUT_TEXT)
+    return fits
 
 
 def reduce_text_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,13 +158,17 @@ def arff_fits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     from lowrank.sources.tables import LAYOUT_ARFF, catalogue
 
     cat = catalogue(spark, folder, LAYOUT_ARFF)
+    from lowrank.plans.dense import log_refusals
+
     rows = converted_arff(spark, folder).join(F.broadcast(cat.select("dataset", "n_features")), "dataset")
     # Every value is a feature, the class code included: D = numeric attributes + 1.
     rows = rows.filter(F.size("values") == F.col("n_features") + 1).drop("n_features")
     params = cat.filter(
         (F.col("target_dim") >= 1) & (F.col("target_dim") <= F.col("n_features") + 1)
     ).select("dataset", "target_dim", "max_iters", "tolerance")
-    return rows, materialize(fit_keyed(rows, params))
+    fits = materialize(fit_keyed(rows, params))
+    log_refusals(spark, folder, fits, LAYOUT_ARFF)
+    return rows, fits
 
 
 def reduce_arff_dataset(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,3 +140,26 @@ FROM datasets d LEFT JOIN p USING (dataset)
 WHERE d.layout = 'text'
 GROUP BY d.dataset, d.target_dim, d.n_features
 """
+
+
+def read_matrix(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
+    """Numeric rows of headerless comma-separated files at ``path``: ``(path, line_no, values)``.
+
+    ``width`` defaults to the field count of the first non-blank line.  A line that is not a
+    row of that width raises an error, as a malformed field would in the command-line job.
+    """
+    lines = read_text_files(spark, path).withColumn("dataset", F.lit("input"))
+    if width is None:
+        first = lines.filter(F.regexp_replace("line", r"[ \t\r]", "") != "").agg(
+            F.min(F.struct("path", "line_no", "line")).alias("f")
+        ).collect()[0]["f"]
+        if first is None:
+            raise ValueError(f"{path}: no data lines")
+        width = len(first["line"].split(","))
+    widths = spark.createDataFrame([("input", width)], "dataset string, n_features int")
+    parsed = parse_lines(lines, widths)
+    bad = parsed.filter(F.col("status").isin("wrong_width", "bad_field")).select("path", "line_no", "status").take(1)
+    if bad:
+        b = bad[0]
+        raise ValueError(f"{b['path']} line {b['line_no']}: {b['status']}")
+    return parsed.filter(F.col("status") == "row").select("path", "line_no", "values")
