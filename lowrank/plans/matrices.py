@@ -96,12 +96,16 @@ def write_reduced_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_text_reductions(spark: SparkSession, folder: str, output: str) -> None:
-    """Write ``<output>_C`` and ``<output>_reduced``: one text file per dataset each."""
+    """Write ``<output>_C`` and ``<output>_reduced`` (one text file per dataset each) and the
+    rejected lines to ``<output>_quarantine``."""
+    from lowrank.sources.text import text_line_quarantine
+
     fits = text_fits(spark, folder)
     comps = components_text(fits)
     write_lines_per_dataset(comps, output + "_C", "feature")
     red = reduced_text_rows(reduce_keyed(read_matrix_text(spark, folder), fits))
     write_lines_per_dataset(red, output + "_reduced", "row_no")
+    text_line_quarantine(spark, folder).write.mode("errorifexists").parquet(output + "_quarantine")
 
 
 # ---------------------------------------------------------------- command-line job

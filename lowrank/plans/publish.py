@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 
 from lowrank.operators.em import CAP, CONVERGED, SINGULAR, components_long, fit_on_moments
 from lowrank.plans import dense
+from lowrank.session import path_exists
 from lowrank.sources.profiles import profile_quarantine
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def publish_profiles(spark: SparkSession, folder: str, output: str) -> None:
     """Write ``models``, ``components``, ``quarantine`` and ``reduced`` under ``output``."""
     if path_exists(spark, output):
@@ -38,9 +33,6 @@ def publish_profiles(spark: SparkSession, folder: str, output: str) -> None:
         os.path.join(output, "reduced"))
 
 
-STATE_COLUMNS = ["dataset", "dim", "iteration", "loadings", "noise_var", "status", "done"]
-
-
 def _saved_states(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = os.path.join(state_dir, "states")
     if not path_exists(spark, path):

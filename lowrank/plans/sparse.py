@@ -33,7 +33,31 @@ def _params(spark: SparkSession, folder: str) -> DataFrame:
 
 def sparse_fits(spark: SparkSession, folder: str):
     """``(summary, components)``: one summary row per fitted matrix and its component table
-    ``(dataset, col_idx, comp)``, where absent columns have zero loadings."""
+    ``(dataset, col_idx, comp)``, where absent columns have zero loadings.
+
+    The fits are saved under the session's checkpoint folder, keyed by the inputs' sizes and
+    modification times, and later calls on unchanged inputs read them back.
+    """
+    import os
+
+    from lowrank.session import checkpoint_dir, input_signature, path_exists
+
+    inputs = [os.path.join(folder, f"{t}.parquet") for t in ("datasets", "sparse_cells")]
+    key = input_signature(spark, inputs) + f"-{DENSE_MAX_WIDTH}"
+    saved = os.path.join(checkpoint_dir(spark), f"sparse-fits-{key}")
+    parts = [os.path.join(saved, n) for n in ("summary", "components")]
+    if all(path_exists(spark, os.path.join(p, "_SUCCESS")) for p in parts):
+        return spark.read.parquet(parts[0]), spark.read.parquet(parts[1])
+    summary, comp = _compute_sparse_fits(spark, folder)
+    if path_exists(spark, saved):
+        # A partial save from an interrupted call: keep it untouched and do not reuse it.
+        return materialize(summary), materialize(comp)
+    summary.write.mode("errorifexists").parquet(parts[0])
+    comp.write.mode("errorifexists").parquet(parts[1])
+    return spark.read.parquet(parts[0]), spark.read.parquet(parts[1])
+
+
+def _compute_sparse_fits(spark: SparkSession, folder: str):
     params = _params(spark, folder).collect()
     narrow = [p for p in params if p["n_features"] <= DENSE_MAX_WIDTH]
     wide = [p for p in params if p["n_features"] > DENSE_MAX_WIDTH]
@@ -120,6 +144,11 @@ def sparse_components(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("component", F.col("component").cast("int"))
 
 
+def write_sparse_components(spark: SparkSession, folder: str, output: str) -> None:
+    """Write every sparse matrix's components, one row per column and component."""
+    sparse_components(spark, folder).write.mode("errorifexists").partitionBy("dataset").parquet(output)
+
+
 def project_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:
     """``reduced[k] = Σ over the row's cells of value·C[col][k]``; rows without cells give 0."""
     summary, comp = sparse_fits(spark, folder)

@@ -61,3 +61,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Broadcast ``df`` only after counting it; larger sides are left to a shuffle join."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local or cluster)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the size, file count and modification time of each input path, so saved
+    results can be reused only while their inputs are unchanged."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        h.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}".encode())
+    return h.hexdigest()

@@ -139,6 +139,15 @@ class ProfileIngest:
         ).parquet(_epoch_path(self.path("quarantine"), epoch))
 
 
+def merge_deliveries(batch: DataFrame, root: str, batch_id: int, catalogue: DataFrame) -> None:
+    """Merge one batch of deliveries into the current table under ``root`` outside a stream.
+
+    Batches are applied in ``batch_id`` order; re-running a batch id rewrites the same output,
+    so it changes nothing, and an older delivery never replaces a newer stored version.
+    """
+    ProfileIngest(root, catalogue)(batch, batch_id)
+
+
 def run_ingest(spark: SparkSession, source: str, root: str, catalogue: DataFrame,
                models: DataFrame | None = None, glob: str | None = None,
                max_files_per_trigger: int | None = None) -> None:

@@ -124,3 +124,18 @@ def test_arff_refusals_and_conversion(spark, built):
     assert first[:2] == [("yes", 1), ("no", 2)] and ("YES", 3) in first
     counts = {(r.class_label, r.class_code): r.n_rows for r in arff.arff_class_counts(spark, built).collect()}
     assert counts[("YES", None)] == 1 and counts[(None, None)] == 1 and counts[("yes", 0)] == 3
+
+
+def test_exports_write_one_ordered_file_per_dataset(spark, built, tmp_path):
+    out = str(tmp_path / "t")
+    matrices.export_text_reductions(spark, built, out)
+    files = [f for f in os.listdir(out + "_reduced/dataset=t-3") if f.startswith("part-")]
+    lines = [ln for f in files for ln in open(os.path.join(out + "_reduced/dataset=t-3", f)).read().splitlines()]
+    assert len(files) == 1 and len(lines) == 5
+    want = [r.line for r in matrices.write_reduced_text(spark, built).orderBy("row_no").collect()]
+    assert lines == want
+    assert spark.read.parquet(out + "_quarantine").count() == 8
+    num = str(tmp_path / "n")
+    matrices.write_numeric_text(spark, built, num)
+    parts = os.listdir(num)
+    assert len([p for p in parts if p.startswith("file=")]) == 1
