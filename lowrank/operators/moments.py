@@ -151,6 +151,13 @@ def moments(df: DataFrame, key: str = "dataset", vec: str = "features", full: bo
     rows = df.select(F.col(key).cast("string").alias(key), F.col(vec).cast("array<double>").alias(vec))
     n_parts = max(1, rows.rdd.getNumPartitions())
     partials = rows.mapInArrow(_partials_fn(key, vec, full), _ddl(key))
+    return merge_partials(partials, key, n_parts, full, fan_in)
+
+
+def merge_partials(partials: DataFrame, key: str, n_parts: int, full: bool = True,
+                   fan_in: int = MERGE_FAN_IN) -> DataFrame:
+    """Merge ``(key, part, n, mean, scatter)`` partials with ``part`` in ``0..n_parts−1`` into
+    one row per key, through ``ceil(log_fan_in(n_parts))`` levels of grouped merges."""
     levels = max(0, math.ceil(math.log(n_parts, fan_in)) - 1) if n_parts > 1 else 0
     merge = _merge_group_fn(key, full)
     for _ in range(levels):

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Rows above which a side table is not broadcast and Spark plans a shuffle join instead.
 BROADCAST_MAX_ROWS = 200_000
+# Bytes of per-column model state (D·d doubles) up to which it is broadcast to the cells.
+BROADCAST_MAX_MODEL_BYTES = 256 * 1024 * 1024
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -41,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_observed(df: DataFrame, metrics: list, keep=None) -> tuple[DataFrame, dict]:

@@ -180,45 +180,52 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _signed_merge(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Merge added partials, merge removed partials, then take the removed rows out."""
-    def merge(rows):
-        acc = None
-        for n, mean, scat in rows:
-            mean = np.asarray(mean, dtype=np.float64)
-            scat = np.asarray(scat, dtype=np.float64).reshape(mean.size, mean.size)
-            if acc is None:
-                acc = [float(n), mean, scat]
-                continue
-            na, ma, sa = acc
-            tot = na + n
-            delta = mean - ma
-            acc = [tot, ma + delta * (n / tot), sa + scat + np.outer(delta, delta) * (na * n / tot)]
-        return acc
-
-    added = merge([(r.n, r.mean, r.scatter) for r in pdf.itertuples() if r.sign > 0])
-    removed = merge([(r.n, r.mean, r.scatter) for r in pdf.itertuples() if r.sign < 0])
-    if added is None:
-        return pd.DataFrame(columns=["dataset", "n", "mean", "scatter"])
-    n, mean, scat = added
-    if removed is not None:
-        nr, mr, sr = removed
+def _downdate(pdf: pd.DataFrame) -> pd.DataFrame:
+    """From the merged added rows (sign +1) take out the merged removed rows (sign −1)."""
+    empty = pd.DataFrame(columns=["dataset", "n", "mean", "scatter"])
+    rows = {int(r.sign): r for r in pdf.itertuples()}
+    if 1 not in rows:
+        return empty
+    a = rows[1]
+    n, mean = float(a.n), np.asarray(a.mean, dtype=np.float64)
+    scat = np.asarray(a.scatter, dtype=np.float64).reshape(mean.size, mean.size)
+    if -1 in rows:
+        r = rows[-1]
+        nr, mr = float(r.n), np.asarray(r.mean, dtype=np.float64)
+        sr = np.asarray(r.scatter, dtype=np.float64).reshape(mean.size, mean.size)
         nu = n - nr
         if nu <= 0:
-            return pd.DataFrame(columns=["dataset", "n", "mean", "scatter"])
+            return empty
         mu = (n * mean - nr * mr) / nu
         d = mr - mu
         scat = scat - sr - np.outer(d, d) * (nu * nr / n)
         n, mean = nu, mu
-    return pd.DataFrame({"dataset": [pdf["dataset"].iloc[0]], "n": [int(round(n))],
+    return pd.DataFrame({"dataset": [a.dataset.split("|", 1)[1]], "n": [int(round(n))],
                          "mean": [mean], "scatter": [scat.ravel()]})
 
 
 def stream_moments(spark: SparkSession, root: str) -> DataFrame:
-    """``(dataset, n, mean, scatter)`` of the valid current rows, from the signed partials."""
+    """``(dataset, n, mean, scatter)`` of the valid current rows, from the signed partials.
+
+    Added and removed partials are merged separately through the bounded fan-in tree of
+    ``merge_partials`` (keyed by sign and dataset), then the removed rows are taken out.
+    """
+    from lowrank.operators.moments import merge_partials
+
     parts = spark.read.parquet(os.path.join(root, "moments"))
-    return parts.groupBy("dataset").applyInPandas(
-        _signed_merge, "dataset string, n bigint, mean array<double>, scatter array<double>"
+    n_epochs = parts.select(F.max("epoch")).collect()[0][0]
+    if n_epochs is None:
+        return spark.createDataFrame([], "dataset string, n bigint, mean array<double>, scatter array<double>")
+    keyed = parts.select(
+        F.concat_ws("|", F.col("sign").cast("string"), "dataset").alias("dataset"),
+        F.col("epoch").cast("long").alias("part"), "n", "mean", "scatter",
+    )
+    merged = merge_partials(keyed, "dataset", int(n_epochs) + 1)
+    signed = merged.withColumn("sign", F.split("dataset", r"\|")[0].cast("int")).withColumn(
+        "_ds", F.split("dataset", r"\|", 2)[1]
+    )
+    return signed.groupBy("_ds").applyInPandas(
+        _downdate, "dataset string, n bigint, mean array<double>, scatter array<double>"
     )
 
 
