@@ -2,7 +2,9 @@
 
 Narrow matrices (at most ``DENSE_MAX_WIDTH`` columns) are assembled into dense rows and fitted
 on the scatter path in one pass; wider ones run the sparse EM, whose steps touch only the
-non-zero cells.  Both give the fit of the matrix as if it were dense.
+non-zero cells: with rows packed once and the model broadcast when its D×d size is within
+the broadcast limit, otherwise through joins of cells with per-column tables.  Both give the
+fit of the matrix as if it were dense.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lowrank.operators.em import FIT_DDL, components_long, fit_on_moments
 from lowrank.operators.moments import moments
-from lowrank.operators.sparse_em import SparseState, fit_sparse_em
-from lowrank.session import materialize
+from lowrank.operators.sparse_em import SparseState, fit_sparse_em, fit_sparse_em_packed
+from lowrank.session import BROADCAST_MAX_MODEL_BYTES, materialize
 from lowrank.sources.cells import (
     cells_to_dense_rows, centered_frobenius_sparse, clean_cells, column_sums, matrix_rows,
     row_counts, tagged_entries,
@@ -100,7 +102,10 @@ def _compute_sparse_fits(spark: SparkSession, folder: str):
                 "dataset", "col_idx", (F.col("col_sum") / F.col("n_rows")).alias("mu")
             )
             mu = materialize(mu.filter(F.col("dataset").isin([s.dataset for s in states])))
-            states, c = fit_sparse_em(spark, cells.filter(F.col("dataset").isin(names)), mu, states)
+            wide_cells = cells.filter(F.col("dataset").isin(names))
+            model_bytes = sum(s.n_features * (s.dim + 2) * 8 for s in states)
+            fit = fit_sparse_em_packed if model_bytes <= BROADCAST_MAX_MODEL_BYTES else fit_sparse_em
+            states, c = fit(spark, wide_cells, mu, states)
             summaries.append(spark.createDataFrame(
                 [(s.dataset, s.n_rows, s.n_features, s.dim, s.iterations, s.status, float(s.noise_var),
                   s.frob_sq) for s in states],

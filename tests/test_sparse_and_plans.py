@@ -21,9 +21,10 @@ def test_sparse_frobenius_equals_dense(spark, odd):
         assert sp[name].frob_sq == pytest.approx(float(np.trace(g)), rel=1e-9)
 
 
-def test_sparse_em_equals_dense_fit(spark):
+@pytest.mark.parametrize("path", ["joins", "packed"])
+def test_sparse_em_equals_dense_fit(spark, path):
     from lowrank.operators.em import seeded_start
-    from lowrank.operators.sparse_em import SparseState, fit_sparse_em
+    from lowrank.operators.sparse_em import SparseState, fit_sparse_em, fit_sparse_em_packed
 
     rng = np.random.default_rng(11)
     n, d_cols, dim = 60, 25, 3
@@ -36,7 +37,8 @@ def test_sparse_em_equals_dense_fit(spark):
     mu = nz.groupBy("dataset", "col_idx").agg((F.sum("value") / n).alias("mu"))
     g = (y - y.mean(0)).T @ (y - y.mean(0))
     state = SparseState("s", n, d_cols, dim, 15, 1e-12, float(np.trace(g)), 0.0)
-    (got,), comp = fit_sparse_em(spark, nz, mu, [state])
+    fit = fit_sparse_em if path == "joins" else fit_sparse_em_packed
+    (got,), comp = fit(spark, nz.repartition(4), mu, [state])
     from lowrank.operators.em import run_em_scatter
 
     want = run_em_scatter(n, g, *seeded_start(d_cols, dim), 15, 1e-12)
