@@ -54,3 +54,36 @@ def test_estimator_in_a_pipeline(spark):
 def test_command_line_arguments():
     a = cli.parse_args(["--input", "in", "--output", "out", "--dim", "2", "--maxIters", "7"])
     assert (a.input, a.output, a.dim, a.maxIters, a.tolerance) == ("in", "out", 2, 7, 1e-4)
+
+
+def test_catalogue_run_reports_every_dataset(spark, sf0001):
+    from lowrank.plans.schedule import fit_all_layouts
+
+    rows = {r.dataset: r for r in fit_all_layouts(spark, sf0001).collect()}
+    cat = {r.dataset: r for r in spark.read.parquet(os.path.join(sf0001, "datasets.parquet")).collect()}
+    assert rows.keys() == cat.keys()
+    for name, r in rows.items():
+        ok = 1 <= cat[name].target_dim <= cat[name].n_features
+        assert (r.status == "refused") == (not ok or r.n_rows is None)
+        if r.status != "refused":
+            assert r.layout == cat[name].layout and 0 < r.iterations <= cat[name].max_iters
+
+
+def test_batch_merge_is_idempotent_and_keeps_newest(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from lowrank.sources.profiles import upsert_profiles
+    from lowrank.sources.tables import catalogue
+    from lowrank.streaming.ingest import current_table, merge_deliveries
+
+    root = tempfile.mkdtemp(prefix="lowrank-merge-")
+    profiles = spark.read.parquet(os.path.join(sf0001, "profiles.parquet"))
+    newer = profiles.filter(F.col("batch_no") >= 200)
+    older = profiles.filter(F.col("batch_no") < 200)
+    cat = catalogue(spark, sf0001, "rows")
+    merge_deliveries(newer, root, 0, cat)
+    merge_deliveries(older, root, 1, cat)
+    merge_deliveries(older, root, 1, cat)
+    got = {r.profile_id: r.received_at for r in current_table(spark, root).collect()}
+    want = {r.profile_id: r.received_at for r in upsert_profiles(spark, sf0001).collect()}
+    assert got == want
