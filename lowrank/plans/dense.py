@@ -22,7 +22,7 @@ from lowrank.operators.transforms import (
     reconstruction_error as error_op, standardize, unpivot,
 )
 from lowrank.session import broadcast_if_small, materialize
-from lowrank.sources.profiles import CURRENT_ROWS_SQL, valid_profiles
+from lowrank.sources.profiles import CURRENT_ROWS_SQL, valid_profiles, written_valid_profiles
 from lowrank.sources.tables import LAYOUT_ROWS, catalogue, dim_ok
 from lowrank.plans.states import latest_states
 
@@ -43,7 +43,7 @@ def means_table(rows: DataFrame) -> DataFrame:
 
 
 def center_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = valid_profiles(spark, folder)
+    rows = written_valid_profiles(spark, folder)
     return center(rows.select("dataset", "profile_id", "features"), means_table(rows)).select(
         "dataset", "profile_id", "centered"
     )
@@ -62,7 +62,7 @@ def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, folder: str) -> DataFrame:
-    rows = valid_profiles(spark, folder)
+    rows = written_valid_profiles(spark, folder)
     st = stats.as_arrays(stats.feature_summary(rows), means="mean", stddevs="stddev")
     return standardize(rows.select("dataset", "profile_id", "features"), st).select(
         "dataset", "profile_id", "scaled"
@@ -124,14 +124,15 @@ def log_refusals(spark: SparkSession, folder: str, fits: DataFrame, layout: str)
                         "than 2 valid rows", r["dataset"])
 
 
-def fit_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def fit_profiles(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
     """Fitted models of all fit-ready dense datasets (lazy; see ``fitted_profiles``)."""
-    return fit_on_moments(fit_runs(profile_moments(spark, folder), _fit_ready_catalogue(spark, folder)))
+    mom = moments((rows if rows is not None else valid_profiles(spark, folder)).select("dataset", "features"))
+    return fit_on_moments(fit_runs(mom, _fit_ready_catalogue(spark, folder)))
 
 
-def fitted_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def fitted_profiles(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
     """The fitted models, computed once and checkpointed (one small row per dataset)."""
-    fits = materialize(fit_profiles(spark, folder))
+    fits = materialize(fit_profiles(spark, folder, rows))
     log_refusals(spark, folder, fits, LAYOUT_ROWS)
     return fits
 
@@ -152,10 +153,14 @@ def fit_trace_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reduce_profiles(spark: SparkSession, folder: str, fits: DataFrame | None = None) -> DataFrame:
-    """``reduced = y·C`` for every valid current row of a fitted dataset."""
-    fits = fits if fits is not None else fitted_profiles(spark, folder)
+    """``reduced = y·C`` for every valid current row of a fitted dataset.
+
+    The valid rows are written once; the fit and the projection both read them.
+    """
+    valid = written_valid_profiles(spark, folder)
+    fits = fits if fits is not None else fitted_profiles(spark, folder, valid)
     models = broadcast_if_small(fits.select("dataset", "loadings", "dim"))
-    rows = valid_profiles(spark, folder).select("dataset", "profile_id", "features")
+    rows = valid.select("dataset", "profile_id", "features")
     return project(rows, models).select("dataset", "profile_id", "reduced")
 
 
@@ -209,7 +214,7 @@ def em_step_from_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    rows = valid_profiles(spark, folder)
+    rows = written_valid_profiles(spark, folder)
     st = latest_states(spark, folder).filter(F.col("layout") == LAYOUT_ROWS).select(
         "dataset", "loadings", "dim", "noise_var"
     )

@@ -65,6 +65,20 @@ def valid_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return classified_profiles(spark, folder).filter(F.col("row_class") == "valid").drop("row_class")
 
 
+def written_valid_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid current rows, deduplicated once and written under the checkpoint folder.
+
+    For jobs that pass over the rows twice (means then scores, fit then projection): both
+    passes read the written table instead of repeating the scan and the shuffle by profile.
+    """
+    from lowrank.session import materialize
+
+    return materialize(valid_profiles(spark, folder).select(
+        "dataset", "profile_id", "sample_code", "class_name", "features", "class_list",
+        "n_features", "target_dim",
+    ))
+
+
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The current-profiles table, one row per ``profile_id``."""
     return current_profiles(read_table(spark, folder, "profiles"))
