@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.operators import stats
-from lowrank.operators.em import components_long, fit_on_moments, trace_long
+from lowrank.operators.em import FIT_DDL, components_long, fit_on_moments, trace_long
 from lowrank.operators.moments import moments, scatter_long
 from lowrank.operators.transforms import (
     center, latent_projection_table, latent_scores as scores_op, project,
@@ -124,10 +125,62 @@ def log_refusals(spark: SparkSession, folder: str, fits: DataFrame, layout: str)
                         "than 2 valid rows", r["dataset"])
 
 
+# Widths up to which a dataset is fitted from its D×D scatter matrix (one pass over the
+# rows); wider datasets run the iterative EM, one pass per step with a D×d model.
+SCATTER_MAX_WIDTH = 2048
+
+
 def fit_profiles(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
-    """Fitted models of all fit-ready dense datasets (lazy; see ``fitted_profiles``)."""
-    mom = moments((rows if rows is not None else valid_profiles(spark, folder)).select("dataset", "features"))
-    return fit_on_moments(fit_runs(mom, _fit_ready_catalogue(spark, folder)))
+    """Fitted models of all fit-ready dense datasets (see ``fitted_profiles``).
+
+    Datasets up to ``SCATTER_MAX_WIDTH`` wide are fitted lazily from their scatter matrices;
+    wider ones run the iterative EM when this is called, and no D×D matrix is built for them.
+    """
+    rows = rows if rows is not None else valid_profiles(spark, folder)
+    cat = _fit_ready_catalogue(spark, folder)
+    wide = [r["dataset"] for r in cat.select("dataset", "n_features").collect()
+            if r["n_features"] > SCATTER_MAX_WIDTH]
+    narrow_rows = rows.filter(~F.col("dataset").isin(wide)) if wide else rows
+    fits = fit_on_moments(fit_runs(moments(narrow_rows.select("dataset", "features")), cat))
+    if wide:
+        fits = fits.unionByName(fit_wide_dense(spark, rows.filter(F.col("dataset").isin(wide)), cat))
+    return fits
+
+
+def fit_wide_dense(spark: SparkSession, rows: DataFrame, cat: DataFrame) -> DataFrame:
+    """Iterative EM for wide dense datasets: column moments in one pass (no D×D matrix), then
+    one Arrow pass per step over the rows with the D×d model broadcast."""
+    from lowrank.operators.sparse_em import SparseState, fit_sparse_em_packed, pack_dense_rows
+    from lowrank.session import BROADCAST_MAX_MODEL_BYTES
+
+    diag = {r["dataset"]: r for r in moments(rows.select("dataset", "features"), full=False).collect()}
+    params = {r["dataset"]: r for r in cat.collect()}
+    states = [
+        SparseState(dataset=name, n_rows=int(m["n"]), n_features=len(m["mean"]),
+                    dim=int(params[name]["target_dim"]), max_steps=int(params[name]["max_iters"]),
+                    tol=float(params[name]["tolerance"]), frob_sq=float(np.sum(m["scatter"])),
+                    noise_var=0.0)
+        for name, m in diag.items() if m["n"] >= 2
+    ]
+    ddl = FIT_DDL
+    if not states:
+        return spark.createDataFrame([], ddl)
+    if sum(s.n_features * (s.dim + 2) * 8 for s in states) > BROADCAST_MAX_MODEL_BYTES:
+        raise ValueError("wide dense datasets exceed the broadcast limit for their models")
+    mu = spark.createDataFrame(
+        [(n, j, float(v)) for n, m in diag.items() for j, v in enumerate(m["mean"])],
+        "dataset string, col_idx int, mu double",
+    )
+    packed = pack_dense_rows(rows.filter(F.col("dataset").isin([s.dataset for s in states])))
+    states, _ = fit_sparse_em_packed(spark, None, mu, states, packed=packed)
+    out = []
+    for s in states:
+        tr = np.asarray(s.trace, dtype=np.float64).reshape(-1, 3)
+        out.append((s.dataset, s.dim, s.n_rows, s.n_features, 0, s.iterations, s.status,
+                    float(s.noise_var), s.frob_sq, [float(v) for v in diag[s.dataset]["mean"]],
+                    [float(v) for v in s.components.ravel()], tr[:, 0].tolist(), tr[:, 1].tolist(),
+                    tr[:, 2].tolist()))
+    return materialize(spark.createDataFrame(out, ddl))
 
 
 def fitted_profiles(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:

@@ -158,3 +158,20 @@ def test_scores_sum_to_zero_and_ss3_law(spark, sf001):
 def test_reconstruction_r2_at_most_one(spark, sf001):
     for r in dense.reconstruction_r2(spark, sf001).collect():
         assert r.r2 is None or r.r2 <= 1 + 1e-12
+
+
+def test_wide_path_matches_scatter_path(spark, sf0001, monkeypatch):
+    want = {r.dataset: r for r in dense.fit_profiles(spark, sf0001).collect()}
+    monkeypatch.setattr(dense, "SCATTER_MAX_WIDTH", 10)
+    got = {r.dataset: r for r in dense.fit_profiles(spark, sf0001).collect()}
+    assert got.keys() == want.keys()
+    wide = [k for k in want if want[k].n_features > 10]
+    assert wide
+    for k in wide:
+        g, w = got[k], want[k]
+        assert (g.iterations, g.status, g.n_rows) == (w.iterations, w.status, w.n_rows)
+        # ss′ is a difference of near-equal sums; compare it on the scale of F / (N·D).
+        scale = w.frob_sq / (w.n_rows * w.n_features)
+        assert g.noise_var == pytest.approx(w.noise_var, rel=1e-6, abs=1e-9 * scale)
+        assert g.frob_sq == pytest.approx(w.frob_sq, rel=1e-9)
+        assert np.allclose(g.loadings, w.loadings, rtol=1e-5, atol=1e-6 * max(1.0, np.abs(w.loadings).max()))
