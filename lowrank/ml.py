@@ -42,6 +42,13 @@ class ProbabilisticPCA(Estimator, _PPCAParams):
     def _fit(self, dataset: DataFrame) -> "ProbabilisticPCAModel":
         rows = dataset.select(F.lit("m").alias("dataset"),
                               _as_array(dataset, self.getInputCol()).cast("array<double>").alias("features"))
+        first = rows.select(F.size("features").alias("w")).take(1)
+        if not first:
+            raise ValueError("no rows to fit")
+        from lowrank.plans.dense import SCATTER_MAX_WIDTH
+
+        if first[0]["w"] > SCATTER_MAX_WIDTH:
+            return self._fit_wide(rows)
         runs = moments(rows).select(
             "dataset", F.lit(self.getOrDefault("k")).alias("dim"), "n", "mean", "scatter",
             F.lit(self.getMaxIter()).alias("max_steps"), F.lit(float(self.getTol())).alias("tolerance"),
@@ -54,6 +61,21 @@ class ProbabilisticPCA(Estimator, _PPCAParams):
                                       np.array(f.means), f.iterations, f.status)
         return self._copyValues(model)
 
+    def _fit_wide(self, rows: DataFrame) -> "ProbabilisticPCAModel":
+        """Wide input: the iterative EM, one pass per step, no D×D matrix."""
+        from lowrank.plans.dense import fit_wide_dense
+
+        spark = rows.sparkSession
+        params = spark.createDataFrame(
+            [("m", int(self.getOrDefault("k")), int(self.getMaxIter()), float(self.getTol()))],
+            "dataset string, target_dim int, max_iters int, tolerance double",
+        )
+        keyed = rows.withColumn("profile_id", F.monotonically_increasing_id())
+        f = fit_wide_dense(spark, keyed, params).collect()[0]
+        model = ProbabilisticPCAModel(np.array(f.loadings).reshape(f.n_features, f.dim), f.noise_var,
+                                      np.array(f.means), f.iterations, f.status)
+        return self._copyValues(model)
+
 
 class ProbabilisticPCAModel(Model, _PPCAParams):
     def __init__(self, components: np.ndarray, noise_var: float, mean: np.ndarray,

@@ -87,3 +87,16 @@ def test_batch_merge_is_idempotent_and_keeps_newest(spark, sf0001):
     got = {r.profile_id: r.received_at for r in current_table(spark, root).collect()}
     want = {r.profile_id: r.received_at for r in upsert_profiles(spark, sf0001).collect()}
     assert got == want
+
+
+def test_estimator_wide_input_takes_the_iterative_path(spark, monkeypatch):
+    from lowrank.plans import dense
+
+    rng = np.random.default_rng(4)
+    y = rng.normal(size=(50, 2)) @ rng.normal(size=(2, 30)) + rng.normal(scale=0.1, size=(50, 30))
+    df = spark.createDataFrame([([float(v) for v in r],) for r in y], "features array<double>")
+    narrow = ProbabilisticPCA(k=2, maxIter=20).fit(df)
+    monkeypatch.setattr(dense, "SCATTER_MAX_WIDTH", 8)
+    wide = ProbabilisticPCA(k=2, maxIter=20).fit(df)
+    assert wide.iterations == narrow.iterations and wide.status == narrow.status
+    assert np.allclose(wide.components, narrow.components, rtol=1e-6, atol=1e-8)
