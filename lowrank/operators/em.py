@@ -21,7 +21,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,43 +114,44 @@ FIT_DDL = (
 )
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for row in pdf.itertuples(index=False):
-        mean = np.asarray(row.mean, dtype=np.float64)
+def _fit_group(table):
+    """Grouped step: fit every run row of the group (one row per dataset and dim)."""
+    import pyarrow as pa
+
+    cols = {name: table.column(name) for name in table.column_names}
+    out = {name.split()[0]: [] for name in FIT_DDL.split(", ")}
+    for i in range(table.num_rows):
+        mean = np.asarray(cols["mean"][i].values, dtype=np.float64)
         n_features = mean.size
-        scatter = np.asarray(row.scatter, dtype=np.float64).reshape(n_features, n_features)
-        dim = int(row.dim)
-        start_iter = 0 if pd.isna(row.start_iteration) else int(row.start_iteration)
-        if row.start_loadings is not None and not (
-            isinstance(row.start_loadings, float) and np.isnan(row.start_loadings)
-        ):
-            c0 = np.asarray(row.start_loadings, dtype=np.float64).reshape(n_features, dim)
-            ss0 = float(row.start_noise_var)
+        scatter = np.asarray(cols["scatter"][i].values, dtype=np.float64).reshape(n_features, n_features)
+        dim = int(cols["dim"][i].as_py())
+        start_iter = cols["start_iteration"][i].as_py() or 0
+        start = cols["start_loadings"][i]
+        if start.is_valid:
+            c0 = np.asarray(start.values, dtype=np.float64).reshape(n_features, dim)
+            ss0 = float(cols["start_noise_var"][i].as_py())
         else:
             c0, ss0 = seeded_start(n_features, dim)
-        steps = int(row.max_steps)
-        fit = run_em_scatter(int(row.n), scatter, c0, ss0, steps, float(row.tolerance))
+        n = int(cols["n"][i].as_py())
+        fit = run_em_scatter(n, scatter, c0, ss0, int(cols["max_steps"][i].as_py()),
+                             float(cols["tolerance"][i].as_py()))
         tr = np.asarray(fit.trace, dtype=np.float64).reshape(-1, 3)
-        out.append(
-            {
-                "dataset": row.dataset,
-                "dim": dim,
-                "n_rows": int(row.n),
-                "n_features": n_features,
-                "start_iteration": start_iter,
-                "iterations": start_iter + fit.iterations,
-                "status": fit.status,
-                "noise_var": fit.noise_var,
-                "frob_sq": float(np.trace(scatter)),
-                "means": mean,
-                "loadings": fit.components.ravel(),
-                "trace_ss": tr[:, 0],
-                "trace_dc": tr[:, 1],
-                "trace_dss": tr[:, 2],
-            }
-        )
-    return pd.DataFrame(out, columns=[c.split()[0] for c in FIT_DDL.split(", ")])
+        row = {
+            "dataset": cols["dataset"][i].as_py(), "dim": dim, "n_rows": n, "n_features": n_features,
+            "start_iteration": start_iter, "iterations": start_iter + fit.iterations,
+            "status": fit.status, "noise_var": fit.noise_var, "frob_sq": float(np.trace(scatter)),
+            "means": mean.tolist(), "loadings": fit.components.ravel().tolist(),
+            "trace_ss": tr[:, 0].tolist(), "trace_dc": tr[:, 1].tolist(), "trace_dss": tr[:, 2].tolist(),
+        }
+        for k, v in row.items():
+            out[k].append(v)
+    types = {
+        "dataset": pa.string(), "dim": pa.int32(), "n_rows": pa.int64(), "n_features": pa.int32(),
+        "start_iteration": pa.int32(), "iterations": pa.int32(), "status": pa.string(),
+        "noise_var": pa.float64(), "frob_sq": pa.float64(),
+    }
+    arrays = [pa.array(out[k], types.get(k, pa.list_(pa.float64()))) for k in out]
+    return pa.Table.from_arrays(arrays, names=list(out))
 
 
 def fit_on_moments(runs: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def fit_on_moments(runs: DataFrame) -> DataFrame:
         F.col("tolerance").cast("double").alias("tolerance"),
         "start_loadings", "start_noise_var", "start_iteration",
     )
-    return runs.groupBy("dataset", "dim").applyInPandas(_fit_group, FIT_DDL)
+    return runs.groupBy("dataset", "dim").applyInArrow(_fit_group, FIT_DDL)
 
 
 def components_long(fits: DataFrame, col: str = "loadings", name: str = "loading") -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,20 +82,26 @@ def _partials_fn(key: str, vec: str, full: bool):
                     acc[name] = [n_b, mean_b, scat_b]
         part = TaskContext.get().partitionId()
         for name, (n, mean, scat) in acc.items():
-            yield pa.RecordBatch.from_pydict(
-                {
-                    key: [name],
-                    "part": [part],
-                    "n": [int(n)],
-                    "mean": [mean.tolist()],
-                    "scatter": [np.asarray(scat).ravel().tolist()],
-                },
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([name], pa.string()),
+                    pa.array([part], pa.int64()),
+                    pa.array([int(n)], pa.int64()),
+                    _one_list(mean),
+                    _one_list(np.asarray(scat).ravel()),
+                ],
                 schema=_schema(key),
             )
 
     return fn
 
 
+def _one_list(values: np.ndarray) -> pa.ListArray:
+    """A one-element ``list<double>`` array over a NumPy buffer, without Python floats."""
+    flat = pa.array(np.ascontiguousarray(values, dtype=np.float64))
+    return pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat)
+
+
 def _schema(key: str) -> pa.Schema:
     return pa.schema(
         [
@@ -113,28 +118,39 @@ def _ddl(key: str) -> str:
     return f"{key} string, part bigint, n bigint, mean array<double>, scatter array<double>"
 
 
+def _list_rows(col: pa.ChunkedArray) -> list[np.ndarray]:
+    """The rows of a ``list<double>`` column as NumPy views over its buffers."""
+    arr = col.combine_chunks()
+    flat = np.asarray(arr.flatten(), dtype=np.float64)
+    lengths = np.asarray(arr.value_lengths(), dtype=np.int64)
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    return [flat[bounds[i]: bounds[i + 1]] for i in range(len(lengths))]
+
+
 def _merge_group_fn(key: str, full: bool):
     merge = _merge_into if full else _merge_diag
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fn(table: pa.Table) -> pa.Table:
+        ns = table.column("n").to_pylist()
+        means = _list_rows(table.column("mean"))
+        scats = _list_rows(table.column("scatter"))
         acc = None
-        for n, mean, scat in zip(pdf["n"], pdf["mean"], pdf["scatter"]):
-            mean = np.asarray(mean, dtype=np.float64)
-            scat = np.asarray(scat, dtype=np.float64)
+        for n, mean, scat in zip(ns, means, scats):
             if full:
                 scat = scat.reshape(mean.size, mean.size)
             if acc is None:
-                acc = [int(n), mean, scat]
+                acc = [int(n), mean.copy(), scat.copy()]
             else:
                 merge(acc, int(n), mean, scat)
-        return pd.DataFrame(
-            {
-                key: [pdf[key].iloc[0]],
-                "part": [int(pdf["part"].iloc[0])],
-                "n": [acc[0]],
-                "mean": [acc[1]],
-                "scatter": [np.asarray(acc[2]).ravel()],
-            }
+        return pa.Table.from_arrays(
+            [
+                pa.array([table.column(key)[0].as_py()], pa.string()),
+                pa.array([table.column("part")[0].as_py()], pa.int64()),
+                pa.array([acc[0]], pa.int64()),
+                _one_list(acc[1]),
+                _one_list(np.asarray(acc[2]).ravel()),
+            ],
+            schema=_schema(key),
         )
 
     return fn
@@ -164,9 +180,9 @@ def merge_partials(partials: DataFrame, key: str, n_parts: int, full: bool = Tru
         partials = (
             partials.withColumn("part", F.floor(F.col("part") / fan_in))
             .groupBy(key, "part")
-            .applyInPandas(merge, _ddl(key))
+            .applyInArrow(merge, _ddl(key))
         )
-    return partials.groupBy(key).applyInPandas(merge, _ddl(key)).drop("part")
+    return partials.groupBy(key).applyInArrow(merge, _ddl(key)).drop("part")
 
 
 def scatter_long(mom: DataFrame, key: str = "dataset") -> DataFrame:
