@@ -19,8 +19,8 @@ from lowrank.operators import stats
 from lowrank.operators.em import FIT_DDL, components_long, fit_on_moments, trace_long
 from lowrank.operators.moments import moments, scatter_long
 from lowrank.operators.transforms import (
-    center, latent_projection_table, latent_scores as scores_op, project,
-    reconstruction_error as error_op, standardize, unpivot,
+    center, latent_scores as scores_op, project, reconstruction_error as error_op, standardize,
+    unpivot,
 )
 from lowrank.session import broadcast_if_small, materialize
 from lowrank.sources.profiles import CURRENT_ROWS_SQL, valid_profiles, written_valid_profiles
@@ -208,7 +208,8 @@ def fit_trace_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def reduce_profiles(spark: SparkSession, folder: str, fits: DataFrame | None = None) -> DataFrame:
     """``reduced = y·C`` for every valid current row of a fitted dataset.
 
-    The valid rows are written once; the fit and the projection both read them.
+    The valid rows are deduplicated and written once; the fit and the projection both read
+    the written rows.
     """
     valid = written_valid_profiles(spark, folder)
     fits = fits if fits is not None else fitted_profiles(spark, folder, valid)

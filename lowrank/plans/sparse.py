@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowrank.operators.em import FIT_DDL, components_long, fit_on_moments
+from lowrank.operators.em import FIT_DDL, components_long, fit_on_moments, trace_long
 from lowrank.operators.moments import moments
 from lowrank.operators.sparse_em import SparseState, fit_sparse_em, fit_sparse_em_packed
 from lowrank.session import BROADCAST_MAX_MODEL_BYTES, materialize
@@ -34,8 +34,8 @@ def _params(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sparse_fits(spark: SparkSession, folder: str):
-    """``(summary, components)``: one summary row per fitted matrix and its component table
-    ``(dataset, col_idx, comp)``, where absent columns have zero loadings.
+    """``(summary, components, trace)``: one summary row per fitted matrix, its component table
+    ``(dataset, col_idx, comp)`` (absent columns have zero loadings) and one trace row per step.
 
     The fits are saved under the session's checkpoint folder, keyed by the inputs' sizes and
     modification times, and later calls on unchanged inputs read them back.
@@ -47,23 +47,23 @@ def sparse_fits(spark: SparkSession, folder: str):
     inputs = [os.path.join(folder, f"{t}.parquet") for t in ("datasets", "sparse_cells")]
     key = input_signature(spark, inputs) + f"-{DENSE_MAX_WIDTH}"
     saved = os.path.join(checkpoint_dir(spark), f"sparse-fits-{key}")
-    parts = [os.path.join(saved, n) for n in ("summary", "components")]
+    parts = [os.path.join(saved, n) for n in ("summary", "components", "trace")]
     if all(path_exists(spark, os.path.join(p, "_SUCCESS")) for p in parts):
-        return spark.read.parquet(parts[0]), spark.read.parquet(parts[1])
-    summary, comp = _compute_sparse_fits(spark, folder)
+        return tuple(spark.read.parquet(p) for p in parts)
+    outputs = _compute_sparse_fits(spark, folder)
     if path_exists(spark, saved):
         # A partial save from an interrupted call: keep it untouched and do not reuse it.
-        return materialize(summary), materialize(comp)
-    summary.write.mode("errorifexists").parquet(parts[0])
-    comp.write.mode("errorifexists").parquet(parts[1])
-    return spark.read.parquet(parts[0]), spark.read.parquet(parts[1])
+        return tuple(materialize(o) for o in outputs)
+    for o, p in zip(outputs, parts):
+        o.write.mode("errorifexists").parquet(p)
+    return tuple(spark.read.parquet(p) for p in parts)
 
 
 def _compute_sparse_fits(spark: SparkSession, folder: str):
     params = _params(spark, folder).collect()
     narrow = [p for p in params if p["n_features"] <= DENSE_MAX_WIDTH]
     wide = [p for p in params if p["n_features"] > DENSE_MAX_WIDTH]
-    summaries, comps = [], []
+    summaries, comps, traces = [], [], []
     e = tagged_entries(spark, folder)
     cells = materialize(clean_cells(e))
     rows = materialize(row_counts(e))
@@ -79,6 +79,7 @@ def _compute_sparse_fits(spark: SparkSession, folder: str):
         )
         fits = materialize(fit_on_moments(runs))
         summaries.append(fits.select(*SUMMARY))
+        traces.append(trace_long(fits))
         comps.append(
             components_long(fits).groupBy("dataset", "feature").agg(
                 F.transform(F.array_sort(F.collect_list(F.struct("component", "loading"))),
@@ -113,24 +114,39 @@ def _compute_sparse_fits(spark: SparkSession, folder: str):
                 "status string, noise_var double, frob_sq double",
             ))
             comps.append(c)
+            traces.append(spark.createDataFrame(
+                [(s.dataset, i + 1, *map(float, t)) for s in states for i, t in enumerate(s.trace)],
+                TRACE_DDL,
+            ))
     if not summaries:
         empty = spark.createDataFrame([], FIT_DDL).select(*SUMMARY)
-        return empty, spark.createDataFrame([], "dataset string, col_idx int, comp array<double>")
+        return (empty, spark.createDataFrame([], "dataset string, col_idx int, comp array<double>"),
+                spark.createDataFrame([], TRACE_DDL))
     summary = summaries[0] if len(summaries) == 1 else summaries[0].unionByName(summaries[1])
     comp = comps[0] if len(comps) == 1 else comps[0].unionByName(comps[1])
+    trace = traces[0] if len(traces) == 1 else traces[0].unionByName(traces[1])
     # The narrow summary carries the dense frob_sq; report the sparse identity's value for all.
     summary = summary.drop("frob_sq").join(frob.select("dataset", "frob_sq"), "dataset")
-    return summary.select(*SUMMARY), comp
+    return summary.select(*SUMMARY), comp, trace
+
+
+TRACE_DDL = "dataset string, iteration int, noise_var double, delta_c double, delta_ss double"
 
 
 def fit_sparse_models(spark: SparkSession, folder: str) -> DataFrame:
-    summary, _ = sparse_fits(spark, folder)
+    summary, _, _ = sparse_fits(spark, folder)
     return summary
 
 
+def fit_trace_sparse(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sparse matrix and completed EM step: noise variance and change sizes."""
+    _, _, trace = sparse_fits(spark, folder)
+    return trace
+
+
 def sparse_components(spark: SparkSession, folder: str) -> DataFrame:
     """``(dataset, col_idx, component, loading)`` for every column, zero rows included."""
-    summary, comp = sparse_fits(spark, folder)
+    summary, comp, _ = sparse_fits(spark, folder)
     width = summary.select("dataset", "n_features", "dim").collect()
     parts = []
     for w in width:
@@ -156,7 +172,7 @@ def write_sparse_components(spark: SparkSession, folder: str, output: str) -> No
 
 def project_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:
     """``reduced[k] = Σ over the row's cells of value·C[col][k]``; rows without cells give 0."""
-    summary, comp = sparse_fits(spark, folder)
+    summary, comp, _ = sparse_fits(spark, folder)
     dims = F.broadcast(summary.select("dataset", "dim"))
     e = tagged_entries(spark, folder)
     cells = clean_cells(e)

@@ -100,3 +100,14 @@ def test_estimator_wide_input_takes_the_iterative_path(spark, monkeypatch):
     wide = ProbabilisticPCA(k=2, maxIter=20).fit(df)
     assert wide.iterations == narrow.iterations and wide.status == narrow.status
     assert np.allclose(wide.components, narrow.components, rtol=1e-6, atol=1e-8)
+
+
+def test_sparse_trace_ends_at_the_fit(spark, sf0001):
+    from lowrank.plans import sparse
+
+    fits = {r.dataset: r for r in sparse.fit_sparse_models(spark, sf0001).collect()}
+    trace = sparse.fit_trace_sparse(spark, sf0001).collect()
+    for name, f in fits.items():
+        steps = sorted((r.iteration, r.noise_var) for r in trace if r.dataset == name)
+        assert [i for i, _ in steps] == list(range(1, f.iterations + 1))
+        assert steps[-1][1] == pytest.approx(f.noise_var, rel=1e-12)
