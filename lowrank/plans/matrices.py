@@ -81,6 +81,18 @@ def reduce_text_matrix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_latent_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Centred E-step scores ``(y − μ)·P`` of every text row under its dataset's fitted model,
+    next to the published uncentred reduction ``y·C``."""
+    from lowrank.operators.transforms import latent_scores
+
+    fits = text_fits(spark, folder)
+    rows = read_matrix_text(spark, folder)
+    scored = latent_scores(rows, fits.select("dataset", "loadings", "dim", "noise_var"),
+                           fits.select("dataset", "means"), vec="values")
+    return scored.select("dataset", "path", "line_no", "scores")
+
+
 def write_components_text(spark: SparkSession, folder: str) -> DataFrame:
     return components_text(text_fits(spark, folder)).select("dataset", "feature", "loadings", "line")
 

@@ -71,10 +71,12 @@ def utc_day(ts):
 class ProfileIngest:
     """foreachBatch handler that maintains the stream's tables under ``root``."""
 
-    def __init__(self, root: str, catalogue: DataFrame, models: DataFrame | None = None):
+    def __init__(self, root: str, catalogue: DataFrame, models: DataFrame | None = None,
+                 keep: tuple[str, ...] = ("moments", "deliveries")):
         self.root = root
         self.catalogue = catalogue.select("dataset", "n_features").cache()
         self.models = models
+        self.keep = set(keep)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -91,9 +93,11 @@ class ProfileIngest:
         ).drop("_old_at")
         winners.write.mode("overwrite").parquet(_epoch_path(self.path("current"), epoch))
         winners = spark.read.parquet(_epoch_path(self.path("current"), epoch))
-        replaced = prev.join(winners.select("profile_id"), "profile_id", "left_semi")
-        self._moments(winners, replaced, epoch)
-        self._deliveries(batch, epoch)
+        if "moments" in self.keep:
+            replaced = prev.join(winners.select("profile_id"), "profile_id", "left_semi")
+            self._moments(winners, replaced, epoch)
+        if "deliveries" in self.keep:
+            self._deliveries(batch, epoch)
         if self.models is not None:
             self._reduced(winners, epoch)
 
@@ -150,9 +154,11 @@ def merge_deliveries(batch: DataFrame, root: str, batch_id: int, catalogue: Data
 
 def run_ingest(spark: SparkSession, source: str, root: str, catalogue: DataFrame,
                models: DataFrame | None = None, glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = None,
+               keep: tuple[str, ...] = ("moments", "deliveries")) -> None:
     """Process every delivery file available under ``source`` and stop (``availableNow``).
 
+    The current table is always kept; ``keep`` names the other state tables to maintain.
     The query's progress is checkpointed in ``<root>/_checkpoint``; running again with the
     same ``root`` resumes after the last committed batch.
     """
@@ -163,7 +169,7 @@ def run_ingest(spark: SparkSession, source: str, root: str, catalogue: DataFrame
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     q = (
-        stream.writeStream.foreachBatch(ProfileIngest(root, catalogue, models))
+        stream.writeStream.foreachBatch(ProfileIngest(root, catalogue, models, keep))
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()

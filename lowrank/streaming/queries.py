@@ -27,11 +27,12 @@ def _fresh_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), f"stream-{uuid.uuid4().hex}")
 
 
-def ingest_folder(spark: SparkSession, folder: str, models: DataFrame | None = None) -> str:
+def ingest_folder(spark: SparkSession, folder: str, models: DataFrame | None = None,
+                  keep: tuple[str, ...] = ()) -> str:
     """Stream the profile deliveries of ``folder`` and return the stream's state folder."""
     root = _fresh_root(spark)
     run_ingest(spark, folder, root, catalogue(spark, folder, LAYOUT_ROWS), models=models,
-               glob=PROFILES_FILE)
+               glob=PROFILES_FILE, keep=keep)
     return root
 
 
@@ -40,7 +41,7 @@ def stream_upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dataset_moments(spark: SparkSession, folder: str) -> DataFrame:
-    mom = stream_moments(spark, ingest_folder(spark, folder))
+    mom = stream_moments(spark, ingest_folder(spark, folder, keep=("moments",)))
     trace = F.aggregate(
         F.sequence(F.lit(0), F.size("mean") - 1), F.lit(0.0),
         lambda acc, i: acc + F.col("scatter")[i * F.size("mean") + i],
@@ -51,7 +52,7 @@ def stream_dataset_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_scatter_refit(spark: SparkSession, folder: str) -> DataFrame:
     """Refit each fit-ready dataset from the moments the stream accumulated."""
-    mom = stream_moments(spark, ingest_folder(spark, folder))
+    mom = stream_moments(spark, ingest_folder(spark, folder, keep=("moments",)))
     cat = catalogue(spark, folder, LAYOUT_ROWS).filter(dim_ok())
     runs = mom.filter(F.col("n") >= 2).join(F.broadcast(cat), "dataset").select(
         "dataset", F.col("target_dim").alias("dim"), "n", "mean", "scatter",
@@ -61,7 +62,7 @@ def stream_scatter_refit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_counts(spark, ingest_folder(spark, folder))
+    return arrival_counts(spark, ingest_folder(spark, folder, keep=("deliveries",)))
 
 
 def stream_project_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,3 +139,10 @@ def test_exports_write_one_ordered_file_per_dataset(spark, built, tmp_path):
     matrices.write_numeric_text(spark, built, num)
     parts = os.listdir(num)
     assert len([p for p in parts if p.startswith("file=")]) == 1
+
+
+def test_text_scores_sum_to_zero(spark, built):
+    rows = matrices.text_latent_scores(spark, built).collect()
+    assert len(rows) == 5
+    s = np.sum(np.array([r.scores for r in rows]), axis=0)
+    assert np.allclose(s, 0.0, atol=1e-9)
