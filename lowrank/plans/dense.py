@@ -245,9 +245,13 @@ def resume_fit_from_state(spark: SparkSession, folder: str) -> DataFrame:
         "max_steps",
         F.greatest(F.lit(0), F.col("max_steps") - F.coalesce("start_iteration", F.lit(0))),
     )
-    ids = runs.select("dataset", F.col("state_id").alias("start_state_id"))
+    # The state ids come from the small states table, not from the runs, so the moments
+    # pass is not evaluated a second time for them.
+    ids = latest_states(spark, folder).filter(F.col("layout") == LAYOUT_ROWS).select(
+        "dataset", F.col("state_id").alias("start_state_id")
+    )
     fits = fit_on_moments(runs.drop("state_id"))
-    return fits.join(ids, "dataset").select(
+    return fits.join(F.broadcast(ids), "dataset", "left").select(
         "dataset", "start_state_id", "start_iteration", "iterations", "status", "noise_var"
     )
 
@@ -261,7 +265,7 @@ def em_step_fits(spark: SparkSession, folder: str, mom: DataFrame | None = None)
 
 
 def em_step_from_state(spark: SparkSession, folder: str) -> DataFrame:
-    fits = em_step_fits(spark, folder)
+    fits = materialize(em_step_fits(spark, folder))
     return components_long(fits.select("dataset", "dim", "loadings", "noise_var")).join(
         fits.select("dataset", "noise_var"), "dataset"
     )

@@ -66,7 +66,7 @@ def lineitem_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineitem_measures_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Two components of the four scaled line-item measures: a long, narrow matrix."""
-    fit = fit_single(lineitem_rows(spark, folder), 2)
+    fit = materialize(fit_single(lineitem_rows(spark, folder), 2))
     return components_long(fit).join(
         fit.select("dataset", "noise_var", "iterations", "n_rows"), "dataset"
     ).drop("dataset")
