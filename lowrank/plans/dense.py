@@ -271,8 +271,9 @@ def em_step_from_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _scored_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    rows = written_valid_profiles(spark, folder)
+def _scored_rows(spark: SparkSession, folder: str, rows: DataFrame | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
+    rows = rows if rows is not None else written_valid_profiles(spark, folder)
     st = latest_states(spark, folder).filter(F.col("layout") == LAYOUT_ROWS).select(
         "dataset", "loadings", "dim", "noise_var"
     )
@@ -331,8 +332,9 @@ def reconstruction_term(spark: SparkSession, folder: str) -> DataFrame:
     """
     from lowrank.functions.arrays import dot, row_major_to_columns, subtract, times_columns
 
-    scored, _ = _scored_rows(spark, folder)
-    new = em_step_fits(spark, folder).select(
+    rows = written_valid_profiles(spark, folder)
+    scored, _ = _scored_rows(spark, folder, rows)
+    new = em_step_fits(spark, folder, moments(rows.select("dataset", "features"))).select(
         "dataset", row_major_to_columns(F.col("loadings"), F.col("dim")).alias("_new_cols")
     )
     return (
@@ -343,8 +345,8 @@ def reconstruction_term(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reconstruction_error(spark: SparkSession, folder: str) -> DataFrame:
-    scored, st = _scored_rows(spark, folder)
+def reconstruction_error(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
+    scored, st = _scored_rows(spark, folder, rows)
     return error_op(scored, st).select("dataset", "profile_id", "error", "sample_code")
 
 
@@ -362,10 +364,11 @@ def top_anomalies(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def reconstruction_r2(spark: SparkSession, folder: str) -> DataFrame:
-    err = reconstruction_error(spark, folder).groupBy("dataset").agg(
+    rows = written_valid_profiles(spark, folder)
+    err = reconstruction_error(spark, folder, rows).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("error").alias("residual_sq")
     )
-    frob = stats.centered_frobenius(valid_profiles(spark, folder)).select("dataset", "frob_sq")
+    frob = stats.centered_frobenius(rows).select("dataset", "frob_sq")
     return err.join(frob, "dataset").withColumn(
         "r2",
         F.when(F.col("frob_sq") == 0, F.lit(None).cast("double")).otherwise(

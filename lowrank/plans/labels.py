@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.operators.labels import class_codes, encode
-from lowrank.plans.dense import project_rows
 from lowrank.sources.profiles import classified_profiles, valid_profiles
 from lowrank.sources.tables import read_table
 
@@ -62,14 +61,22 @@ def indexed_row_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_centroids_reduced(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean reduced coordinate per dataset, class and component, under the saved models."""
-    red = project_rows(spark, folder)
-    labels = encode_labels(spark, folder).filter(F.col("class_code").isNotNull()).select(
-        "profile_id", "class_code"
+    """Mean reduced coordinate per dataset, class and component, under the saved models.
+
+    One pass: the valid rows carry their label, so projection and encoding share it.
+    """
+    from lowrank.operators.transforms import project
+    from lowrank.plans.states import latest_states
+    from lowrank.sources.tables import LAYOUT_ROWS
+
+    st = latest_states(spark, folder).filter(F.col("layout") == LAYOUT_ROWS).select("dataset", "loadings", "dim")
+    rows = valid_profiles(spark, folder).filter(F.col("class_list").isNotNull()).select(
+        "dataset", "profile_id", "class_list", "class_name", "features"
     )
+    coded = encode(rows, _codes(spark, folder)).filter(F.col("class_code").isNotNull())
+    red = project(coded, st)
     return (
-        red.join(labels, "profile_id")
-        .select("dataset", "class_code", F.posexplode("reduced").alias("component", "v"))
+        red.select("dataset", "class_code", F.posexplode("reduced").alias("component", "v"))
         .groupBy("dataset", "class_code", "component")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("v").alias("mean"))
         .select("dataset", "class_code", F.col("component").cast("int"), "n_rows", "mean")
