@@ -64,19 +64,25 @@ def _text_params(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def text_fits(spark: SparkSession, folder: str) -> DataFrame:
+def text_fits(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
     """Fits of the text datasets that pass the report's run check, computed once."""
     from lowrank.plans.dense import log_refusals
     from lowrank.sources.tables import LAYOUT_TEXT
 
-    fits = materialize(fit_keyed(read_matrix_text(spark, folder), _text_params(spark, folder)))
+    rows = rows if rows is not None else read_matrix_text(spark, folder)
+    fits = materialize(fit_keyed(rows, _text_params(spark, folder)))
     log_refusals(spark, folder, fits, LAYOUT_TEXT)
     return fits
 
 
+def text_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed text rows, written once for jobs that fit and then project them."""
+    return materialize(read_matrix_text(spark, folder))
+
+
 def reduce_text_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    fits = text_fits(spark, folder)
-    return reduce_keyed(read_matrix_text(spark, folder), fits).select(
+    rows = text_rows(spark, folder)
+    return reduce_keyed(rows, text_fits(spark, folder, rows)).select(
         "dataset", "path", "line_no", "reduced"
     )
 
@@ -86,8 +92,8 @@ def text_latent_scores(spark: SparkSession, folder: str) -> DataFrame:
     next to the published uncentred reduction ``y·C``."""
     from lowrank.operators.transforms import latent_scores
 
-    fits = text_fits(spark, folder)
-    rows = read_matrix_text(spark, folder)
+    rows = text_rows(spark, folder)
+    fits = text_fits(spark, folder, rows)
     scored = latent_scores(rows, fits.select("dataset", "loadings", "dim", "noise_var"),
                            fits.select("dataset", "means"), vec="values")
     return scored.select("dataset", "path", "line_no", "scores")
@@ -112,10 +118,11 @@ def export_text_reductions(spark: SparkSession, folder: str, output: str) -> Non
     rejected lines to ``<output>_quarantine``."""
     from lowrank.sources.text import text_line_quarantine
 
-    fits = text_fits(spark, folder)
+    rows = text_rows(spark, folder)
+    fits = text_fits(spark, folder, rows)
     comps = components_text(fits)
     write_lines_per_dataset(comps, output + "_C", "feature")
-    red = reduced_text_rows(reduce_keyed(read_matrix_text(spark, folder), fits))
+    red = reduced_text_rows(reduce_keyed(rows, fits))
     write_lines_per_dataset(red, output + "_reduced", "row_no")
     text_line_quarantine(spark, folder).write.mode("errorifexists").parquet(output + "_quarantine")
 
@@ -178,7 +185,7 @@ def arff_fits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
     rows = converted_arff(spark, folder).join(F.broadcast(cat.select("dataset", "n_features")), "dataset")
     # Every value is a feature, the class code included: D = numeric attributes + 1.
-    rows = rows.filter(F.size("values") == F.col("n_features") + 1).drop("n_features")
+    rows = materialize(rows.filter(F.size("values") == F.col("n_features") + 1).drop("n_features"))
     params = cat.filter(
         (F.col("target_dim") >= 1) & (F.col("target_dim") <= F.col("n_features") + 1)
     ).select("dataset", "target_dim", "max_iters", "tolerance")
