@@ -17,11 +17,13 @@ CATALOGUE = pd.DataFrame({
     "title": ["t", "a"], "registered_at": [dt.datetime(2024, 1, 1)] * 2,
 })
 
+# Made up for the test: padded fields, exponents, a header, ragged and malformed lines.
 TEXT_LINES = [
     "1,2,3", "", " 4 , 5 ,6\r", "7e0,8.,.9", "c0,c1,c2", "1,2", "1,2,3,4", "?,1,2", "nan,1,2",
     "1,inf,2", "1,2,3", "   ", "1,5,-2.5E+01", "NA,1,1", "1,,2",
 ]
 
+# Made-up attribute-relation files: one good, and one for each way a file is refused.
 ARFF_FILES = {
     "landing/arff/a-2/good.arff": [
         "% made-up study file", "@RELATION r", "@attribute 'first value' REAL", "@ATTRIBUTE x2 integer",
