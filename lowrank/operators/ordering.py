@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowrank.session import materialize
+from lowrank.session import broadcast_if_small, materialize
 
 
 def _offsets(stats: DataFrame, group_cols: list[str], order_col: str) -> DataFrame:
@@ -36,6 +36,7 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str],
     stats = ranged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_mono").alias("_first")
     )
+    # One row per partition and group: bounded by the partition count times the groups.
     off = F.broadcast(_offsets(stats, group_cols, "_pid"))
     return ranged.join(off, ["_pid", *group_cols]).withColumn(
         out, (F.col("_off") + F.col("_mono") - F.col("_first") + 1).cast("bigint")
@@ -51,7 +52,9 @@ def number_lines(raw: DataFrame, path: str = "path", start: str = "_start", mono
     stats = tagged.groupBy(path, start, "_pid").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(mono).alias("_first")
     ).withColumn("_ord", F.struct(start, "_pid"))
-    off = F.broadcast(_offsets(stats, [path], "_ord").drop("_ord"))
+    # One offset row per file split: it grows with the number of files, so it is broadcast
+    # only after counting.
+    off = broadcast_if_small(_offsets(stats, [path], "_ord").drop("_ord"))
     return tagged.join(off, [path, start, "_pid"]).withColumn(
         out, (F.col("_off") + F.col(mono) - F.col("_first") + 1).cast("bigint")
     ).drop("_pid", "_cnt", "_first", "_off", start, mono)

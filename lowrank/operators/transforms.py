@@ -1,8 +1,9 @@
 """Row-wise projections: centring, scaling, latent scores and the published reduction.
 
 Every function here is a narrow transformation (no shuffle of rows).  Models and per-feature
-statistics reach rows through a join on the dataset key with a small table, which Spark
-broadcasts; the arithmetic is JVM-side higher-order functions.
+statistics reach rows through a broadcast join on the dataset key: such a table holds at most
+one row per catalogue dataset with D·d (or D) values, a size fixed by the catalogue and not by
+the number of rows.  The arithmetic is JVM-side higher-order functions.
 """
 
 from __future__ import annotations
