@@ -148,3 +148,17 @@ def test_text_scores_sum_to_zero(spark, built):
     assert len(rows) == 5
     s = np.sum(np.array([r.scores for r in rows]), axis=0)
     assert np.allclose(s, 0.0, atol=1e-9)
+
+
+def test_text_job_refuses_bad_requests(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "m.txt").write_text("1,2,3\n4,5,6\n7,8,10\n")
+    for dim in (0, 4):
+        with pytest.raises(ValueError):
+            matrices.reduce_text_job(spark, str(src), str(tmp_path / f"out{dim}"), dim=dim)
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    (empty / "blank.txt").write_text("\n  \n")
+    with pytest.raises(ValueError):
+        matrices.reduce_text_job(spark, str(empty), str(tmp_path / "out_e"), dim=1)
