@@ -175,3 +175,27 @@ def test_wide_path_matches_scatter_path(spark, sf0001, monkeypatch):
         assert g.noise_var == pytest.approx(w.noise_var, rel=1e-6, abs=1e-9 * scale)
         assert g.frob_sq == pytest.approx(w.frob_sq, rel=1e-9)
         assert np.allclose(g.loadings, w.loadings, rtol=1e-5, atol=1e-6 * max(1.0, np.abs(w.loadings).max()))
+
+
+def test_principal_subspace_within_one_degree_where_gapped(spark, sf001):
+    basis = {}
+    for r in dense.principal_subspace(spark, sf001).collect():
+        basis.setdefault(r.dataset, {})[(r.feature, r.component)] = r.basis
+    mom = {r.dataset: r for r in dense.profile_moments(spark, sf001).collect()}
+    dims = {r.dataset: r.dim for r in dense.fit_profiles_models(spark, sf001).collect()}
+    checked = 0
+    for name, cells in basis.items():
+        d, n_feat = dims[name], len(mom[name].mean)
+        b = np.zeros((n_feat, d))
+        for (i, k), v in cells.items():
+            b[i, k] = v
+        assert np.allclose(b.T @ b, np.eye(d), atol=1e-8)
+        g = np.array(mom[name].scatter).reshape(n_feat, n_feat)
+        vals, vecs = np.linalg.eigh(g)
+        order = np.argsort(vals)[::-1]
+        vals, vecs = vals[order], vecs[:, order]
+        if d < n_feat and vals[d - 1] >= 1.5 * vals[d]:
+            cos = np.linalg.svd(b.T @ vecs[:, :d], compute_uv=False).min()
+            assert np.degrees(np.arccos(min(1.0, cos))) <= 1.0, name
+            checked += 1
+    assert checked > 0
