@@ -45,6 +45,8 @@ class ProbabilisticPCA(Estimator, _PPCAParams):
         first = rows.select(F.size("features").alias("w")).take(1)
         if not first:
             raise ValueError("no rows to fit")
+        if not 1 <= self.getOrDefault("k") <= first[0]["w"]:
+            raise ValueError(f"k must be within 1..{first[0]['w']}, got {self.getOrDefault('k')}")
         from lowrank.plans.dense import SCATTER_MAX_WIDTH
 
         if first[0]["w"] > SCATTER_MAX_WIDTH:

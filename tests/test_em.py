@@ -199,3 +199,11 @@ def test_principal_subspace_within_one_degree_where_gapped(spark, sf001):
             assert np.degrees(np.arccos(min(1.0, cos))) <= 1.0, name
             checked += 1
     assert checked > 0
+
+
+def test_empty_partitions_change_nothing(spark):
+    y = [[1.0, 2.0, 0.5], [3.0, -1.0, 2.0], [0.0, 4.0, 1.0]]
+    one = moments(_frame(spark, y, parts=1)).collect()[0]
+    sparse_parts = moments(_frame(spark, y, parts=16)).collect()[0]
+    assert one.n == sparse_parts.n == 3
+    assert np.allclose(one.scatter, sparse_parts.scatter, rtol=1e-12, atol=1e-12)

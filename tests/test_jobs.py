@@ -111,3 +111,10 @@ def test_sparse_trace_ends_at_the_fit(spark, sf0001):
         steps = sorted((r.iteration, r.noise_var) for r in trace if r.dataset == name)
         assert [i for i, _ in steps] == list(range(1, f.iterations + 1))
         assert steps[-1][1] == pytest.approx(f.noise_var, rel=1e-12)
+
+
+def test_estimator_rejects_a_bad_k(spark):
+    df = spark.createDataFrame([([1.0, 2.0],), ([3.0, 5.0],)], "features array<double>")
+    for k in (0, 3):
+        with pytest.raises(ValueError):
+            ProbabilisticPCA(k=k).fit(df)
