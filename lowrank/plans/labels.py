@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.operators.labels import class_codes, encode
-from lowrank.sources.profiles import classified_profiles, valid_profiles
+from lowrank.sources.profiles import CURRENT_ROWS_SQL, classified_profiles, valid_profiles
 from lowrank.sources.tables import read_table
 
 
@@ -81,3 +81,22 @@ def class_centroids_reduced(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("v").alias("mean"))
         .select("dataset", "class_code", F.col("component").cast("int"), "n_rows", "mean")
     )
+
+
+# Reference SQL (DuckDB) for the label jobs: exact-text matches against the dataset's list.
+ENCODE_LABELS_SQL = CURRENT_ROWS_SQL + """
+SELECT c.dataset, c.profile_id, c.class_name, k.position::INTEGER AS class_code
+FROM cls c
+LEFT JOIN (SELECT list_name, class_name, min(position) AS position FROM class_lists GROUP BY ALL) k
+  ON k.list_name = c.class_list AND k.class_name = c.class_name
+WHERE c.class_list IS NOT NULL
+"""
+
+CLASS_COUNTS_SQL = CURRENT_ROWS_SQL + """
+SELECT c.dataset, c.class_name, count(*)::BIGINT AS n_rows, (k.list_name IS NOT NULL) AS listed
+FROM cls c
+LEFT JOIN (SELECT DISTINCT list_name, class_name FROM class_lists) k
+  ON k.list_name = c.class_list AND k.class_name = c.class_name
+WHERE c.class_list IS NOT NULL
+GROUP BY c.dataset, c.class_name, listed
+"""

@@ -136,7 +136,7 @@ WITH cur AS (
   SELECT * FROM profiles
   QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY received_at DESC) = 1
 ), cls AS (
-  SELECT cur.*, d.n_features, d.target_dim,
+  SELECT cur.*, d.n_features, d.target_dim, d.class_list,
          (d.target_dim >= 1 AND d.target_dim <= d.n_features) AS dim_ok,
          CASE WHEN features IS NULL THEN 'null_array'
               WHEN len(features) <> d.n_features THEN 'wrong_width'

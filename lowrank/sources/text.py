@@ -122,6 +122,10 @@ WITH t AS (
 )
 """
 
+READ_MATRIX_TEXT_SQL = PARSED_TEXT_SQL + """
+SELECT dataset, path, line_no, list_transform(fields, lambda f: f::DOUBLE) AS values FROM p WHERE status = 'row'
+"""
+
 TEXT_LINE_QUARANTINE_SQL = PARSED_TEXT_SQL + """
 SELECT dataset, path, line_no, status AS reason, line FROM p WHERE status IN ('wrong_width', 'bad_field')
 """

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lowrank.plans import dense, sparse as sparse_plans, states
+from lowrank.plans import dense, labels, sparse as sparse_plans, states
 from lowrank.sources import cells, profiles, text
 
 from oracle import compare
@@ -23,6 +23,9 @@ CASES = [
     ("cells_means", cells.sparse_column_means, cells.SPARSE_COLUMN_MEANS_SQL, ["dataset", "col_idx"]),
     ("cells_frob", cells.sparse_centered_frobenius, cells.SPARSE_CENTERED_FROBENIUS_SQL, ["dataset"]),
     ("text_quarantine", text.text_line_quarantine, text.TEXT_LINE_QUARANTINE_SQL, ["path", "line_no"]),
+    ("text_rows", text.read_matrix_text, text.READ_MATRIX_TEXT_SQL, ["path", "line_no"]),
+    ("encode", labels.encode_labels, labels.ENCODE_LABELS_SQL, ["profile_id"]),
+    ("class_counts", labels.class_counts, labels.CLASS_COUNTS_SQL, ["dataset", "class_name"]),
     ("text_report", text.text_matrix_report, text.TEXT_MATRIX_REPORT_SQL, ["dataset"]),
     ("lineitem_frob", sparse_plans.lineitem_sparse_frobenius, sparse_plans.LINEITEM_SPARSE_FROBENIUS_SQL,
      ["n_rows"]),
