@@ -451,3 +451,10 @@ PROJECT_ROWS_SQL = VALID_CELLS_SQL + """
 )
 SELECT dataset, profile_id, list(z ORDER BY k) AS reduced FROM prod GROUP BY dataset, profile_id
 """
+
+CENTER_ROWS_SQL = VALID_CELLS_SQL + """
+, m AS (SELECT dataset, feature, avg(value) AS mean FROM cells GROUP BY ALL)
+SELECT c.dataset, c.profile_id, list(c.value - m.mean ORDER BY c.feature) AS centered
+FROM cells c JOIN m USING (dataset, feature)
+GROUP BY c.dataset, c.profile_id
+"""

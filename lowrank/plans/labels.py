@@ -100,3 +100,32 @@ LEFT JOIN (SELECT DISTINCT list_name, class_name FROM class_lists) k
 WHERE c.class_list IS NOT NULL
 GROUP BY c.dataset, c.class_name, listed
 """
+
+INDEXED_ROW_SUM_SQL = CURRENT_ROWS_SQL + """
+, codes AS (SELECT list_name, class_name, min(position) AS position FROM class_lists GROUP BY ALL)
+, coded AS (
+  SELECT c.dataset, k.position AS class_code, c.features
+  FROM cls c JOIN codes k ON k.list_name = c.class_list AND k.class_name = c.class_name
+  WHERE c.row_class = 'valid'
+)
+, sums AS (
+  SELECT dataset, class_code, feature, sum(v) AS value
+  FROM (SELECT dataset, class_code, generate_subscripts(features, 1) - 1 AS feature,
+               unnest(features) AS v FROM coded)
+  GROUP BY ALL
+)
+, used AS (SELECT DISTINCT dataset FROM cls WHERE row_class = 'valid' AND class_list IS NOT NULL)
+, sizes AS (
+  SELECT d.dataset, d.n_features, l.k
+  FROM datasets d JOIN (SELECT list_name, max(position) + 1 AS k FROM class_lists GROUP BY ALL) l
+    ON l.list_name = d.class_list
+  WHERE d.layout = 'rows' AND d.dataset IN (SELECT dataset FROM used)
+)
+, grid AS (
+  SELECT s.dataset, r.code AS class_code, f.feature
+  FROM sizes s, LATERAL range(0, s.k) r(code), LATERAL range(0, s.n_features) f(feature)
+)
+SELECT g.dataset, g.class_code::INTEGER AS class_code, g.feature::INTEGER AS feature,
+       coalesce(x.value, 0.0) AS value
+FROM grid g LEFT JOIN sums x USING (dataset, class_code, feature)
+"""

@@ -176,3 +176,11 @@ SELECT n.dataset, n.n_rows::BIGINT AS n_rows,
        + n.n_rows * coalesce((SELECT sum(mu ^ 2) FROM mu WHERE mu.dataset = n.dataset), 0) AS frob_sq
 FROM n
 """
+
+CELLS_TO_DENSE_ROWS_SQL = CLEAN_CELLS_SQL + """
+, rows AS (SELECT DISTINCT e.dataset, e.row_key, e.n_features FROM e WHERE e.n_features <= 1024)
+, grid AS (SELECT r.dataset, r.row_key, f.j FROM rows r, LATERAL range(0, r.n_features) f(j))
+SELECT g.dataset, g.row_key, list(coalesce(c.value, 0.0) ORDER BY g.j) AS features
+FROM grid g LEFT JOIN c ON c.dataset = g.dataset AND c.row_key = g.row_key AND c.col_idx = g.j
+GROUP BY g.dataset, g.row_key
+"""

@@ -26,6 +26,9 @@ CASES = [
     ("text_rows", text.read_matrix_text, text.READ_MATRIX_TEXT_SQL, ["path", "line_no"]),
     ("encode", labels.encode_labels, labels.ENCODE_LABELS_SQL, ["profile_id"]),
     ("class_counts", labels.class_counts, labels.CLASS_COUNTS_SQL, ["dataset", "class_name"]),
+    ("center", dense.center_rows, dense.CENTER_ROWS_SQL, ["profile_id"]),
+    ("indexed_sum", labels.indexed_row_sum, labels.INDEXED_ROW_SUM_SQL, ["dataset", "class_code", "feature"]),
+    ("dense_cells", cells.cells_to_dense_rows, cells.CELLS_TO_DENSE_ROWS_SQL, ["dataset", "row_key"]),
     ("text_report", text.text_matrix_report, text.TEXT_MATRIX_REPORT_SQL, ["dataset"]),
     ("lineitem_frob", sparse_plans.lineitem_sparse_frobenius, sparse_plans.LINEITEM_SPARSE_FROBENIUS_SQL,
      ["n_rows"]),
@@ -37,4 +40,7 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, fn, sql, key):
     folder = request.getfixturevalue(which)
     rel = 1e-6 if name in ("frobenius", "cells_frob", "lineitem_frob", "summary") else 1e-9
-    compare(fn(spark, folder), folder, sql, key, rel=rel, abs_=1e-7)
+    # Centred values near 0 carry no relative precision: they are compared absolutely, on the
+    # scale of the data (the largest feature magnitudes are about 1e6).
+    abs_ = 1e-3 if name == "center" else 1e-7
+    compare(fn(spark, folder), folder, sql, key, rel=rel, abs_=abs_)
