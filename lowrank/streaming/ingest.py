@@ -249,3 +249,16 @@ def reduced_table(spark: SparkSession, root: str) -> DataFrame:
     be reduced have none."""
     r = spark.read.parquet(os.path.join(root, "reduced")).drop("epoch")
     return latest_versions(r).filter(F.col("reason").isNull()).select("dataset", "profile_id", "reduced")
+
+
+# Reference SQL (DuckDB): distinct deliveries per dataset and UTC measurement day, split by
+# whether they arrived more than 7 days after measurement.
+DAILY_ARRIVALS_SQL = """
+SELECT dataset, CAST(timezone('UTC', measured_at) AS DATE) AS day,
+       count(*) FILTER (WHERE NOT late)::BIGINT AS on_time,
+       count(*) FILTER (WHERE late)::BIGINT AS late
+FROM (SELECT DISTINCT profile_id, received_at, dataset, measured_at,
+             received_at > measured_at + INTERVAL 7 DAY AS late
+      FROM profiles)
+GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from lowrank.plans import dense, labels, sparse as sparse_plans, states
 from lowrank.sources import cells, profiles, text
+from lowrank.streaming import ingest, queries as streams
 
 from oracle import compare
 
@@ -27,6 +28,9 @@ CASES = [
     ("encode", labels.encode_labels, labels.ENCODE_LABELS_SQL, ["profile_id"]),
     ("class_counts", labels.class_counts, labels.CLASS_COUNTS_SQL, ["dataset", "class_name"]),
     ("center", dense.center_rows, dense.CENTER_ROWS_SQL, ["profile_id"]),
+    ("stream_upsert", streams.stream_upsert_profiles, profiles.UPSERT_PROFILES_SQL, ["profile_id"]),
+    ("stream_project", streams.stream_project_profiles, dense.PROJECT_ROWS_SQL, ["profile_id"]),
+    ("stream_arrivals", streams.stream_daily_arrivals, ingest.DAILY_ARRIVALS_SQL, ["dataset", "day"]),
     ("indexed_sum", labels.indexed_row_sum, labels.INDEXED_ROW_SUM_SQL, ["dataset", "class_code", "feature"]),
     ("dense_cells", cells.cells_to_dense_rows, cells.CELLS_TO_DENSE_ROWS_SQL, ["dataset", "row_key"]),
     ("text_report", text.text_matrix_report, text.TEXT_MATRIX_REPORT_SQL, ["dataset"]),
