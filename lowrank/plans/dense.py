@@ -458,3 +458,10 @@ SELECT c.dataset, c.profile_id, list(c.value - m.mean ORDER BY c.feature) AS cen
 FROM cells c JOIN m USING (dataset, feature)
 GROUP BY c.dataset, c.profile_id
 """
+
+DATASET_MOMENTS_SQL = VALID_CELLS_SQL + """
+, f AS (SELECT dataset, feature, count(*) AS n, avg(value) AS mean, var_pop(value) AS v
+        FROM cells GROUP BY ALL)
+SELECT dataset, max(n)::BIGINT AS n_rows, list(mean ORDER BY feature) AS means, sum(n * v) AS frob_sq
+FROM f GROUP BY dataset
+"""

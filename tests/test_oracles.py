@@ -31,6 +31,7 @@ CASES = [
     ("stream_upsert", streams.stream_upsert_profiles, profiles.UPSERT_PROFILES_SQL, ["profile_id"]),
     ("stream_project", streams.stream_project_profiles, dense.PROJECT_ROWS_SQL, ["profile_id"]),
     ("stream_arrivals", streams.stream_daily_arrivals, ingest.DAILY_ARRIVALS_SQL, ["dataset", "day"]),
+    ("stream_moments", streams.stream_dataset_moments, dense.DATASET_MOMENTS_SQL, ["dataset"]),
     ("indexed_sum", labels.indexed_row_sum, labels.INDEXED_ROW_SUM_SQL, ["dataset", "class_code", "feature"]),
     ("dense_cells", cells.cells_to_dense_rows, cells.CELLS_TO_DENSE_ROWS_SQL, ["dataset", "row_key"]),
     ("text_report", text.text_matrix_report, text.TEXT_MATRIX_REPORT_SQL, ["dataset"]),
@@ -43,7 +44,7 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, which, name, fn, sql, key):
     folder = request.getfixturevalue(which)
-    rel = 1e-6 if name in ("frobenius", "cells_frob", "lineitem_frob", "summary") else 1e-9
+    rel = 1e-6 if name in ("frobenius", "cells_frob", "lineitem_frob", "summary", "stream_moments") else 1e-9
     # Centred values near 0 carry no relative precision: they are compared absolutely, on the
     # scale of the data (the largest feature magnitudes are about 1e6).
     abs_ = 1e-3 if name == "center" else 1e-7
