@@ -219,12 +219,34 @@ def reduce_profiles(spark: SparkSession, folder: str, fits: DataFrame | None = N
 
 
 def dim_sweep(spark: SparkSession, folder: str, max_dim: int = 8) -> DataFrame:
-    """Independent fits for d = 1 .. min(max_dim, D − 1) of every dense dataset."""
+    """Independent fits for d = 1 .. min(max_dim, D − 1) of every dense dataset.
+
+    Datasets beyond ``SCATTER_MAX_WIDTH`` run the iterative EM, each (dataset, d) under its own
+    key in one shared loop, so no D×D matrix is built for them either.
+    """
     cat = catalogue(spark, folder, LAYOUT_ROWS).withColumn(
         "_dims", F.sequence(F.lit(1), F.least(F.lit(max_dim), F.col("n_features") - 1))
     ).filter(F.col("n_features") >= 2).withColumn("sweep_dim", F.explode("_dims"))
-    runs = fit_runs(profile_moments(spark, folder), cat, dim_col="sweep_dim")
-    return fit_on_moments(runs).select("dataset", "dim", "iterations", "status", "noise_var")
+    wide = [r["dataset"] for r in cat.select("dataset", "n_features").distinct().collect()
+            if r["n_features"] > SCATTER_MAX_WIDTH]
+    rows = valid_profiles(spark, folder)
+    narrow_rows = rows.filter(~F.col("dataset").isin(wide)) if wide else rows
+    runs = fit_runs(moments(narrow_rows.select("dataset", "features")), cat, dim_col="sweep_dim")
+    out = fit_on_moments(runs).select("dataset", "dim", "iterations", "status", "noise_var")
+    if wide:
+        keyed = F.concat_ws("#", F.col("dataset"), F.col("sweep_dim").cast("string"))
+        wide_cat = cat.filter(F.col("dataset").isin(wide))
+        dims = F.broadcast(wide_cat.select("dataset", "sweep_dim"))
+        wide_rows = rows.filter(F.col("dataset").isin(wide)).join(dims, "dataset").select(
+            keyed.alias("dataset"), "profile_id", "features"
+        )
+        params = wide_cat.select(keyed.alias("dataset"), F.col("sweep_dim").alias("target_dim"),
+                                 "max_iters", "tolerance")
+        fits = fit_wide_dense(spark, wide_rows, params)
+        out = out.unionByName(fits.select(
+            F.split("dataset", "#")[0].alias("dataset"), "dim", "iterations", "status", "noise_var"
+        ))
+    return out
 
 
 # ---------------------------------------------------------------- saved states

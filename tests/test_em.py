@@ -207,3 +207,24 @@ def test_empty_partitions_change_nothing(spark):
     sparse_parts = moments(_frame(spark, y, parts=16)).collect()[0]
     assert one.n == sparse_parts.n == 3
     assert np.allclose(one.scatter, sparse_parts.scatter, rtol=1e-12, atol=1e-12)
+
+
+def test_dim_sweep_wide_datasets_take_the_iterative_path(spark, sf0001, monkeypatch):
+    want = {(r.dataset, r.dim): r for r in dense.dim_sweep(spark, sf0001).collect()}
+    monkeypatch.setattr(dense, "SCATTER_MAX_WIDTH", 100)
+    got = {(r.dataset, r.dim): r for r in dense.dim_sweep(spark, sf0001).collect()}
+    assert got.keys() == want.keys()
+    from lowrank.sources.profiles import validate_profiles
+
+    n_valid = {r.dataset: r.n_valid for r in validate_profiles(spark, sf0001).collect()}
+    compared = 0
+    for k, w in want.items():
+        # With d at or above the centred rank bound n − 1 the fit is degenerate: whether M or
+        # B tests singular then depends on rounding, which differs between the two paths.
+        if k[1] >= n_valid[k[0]] - 1:
+            continue
+        g = got[k]
+        assert (g.iterations, g.status) == (w.iterations, w.status), k
+        assert g.noise_var == pytest.approx(w.noise_var, rel=1e-6, abs=1e-9), k
+        compared += 1
+    assert compared > 0
