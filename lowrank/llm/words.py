@@ -29,7 +29,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BYTE_CODE = mix(LOWER.astype(np.uint64) + np.uint64(1))
-_CASED_CODE = mix(np.arange(1, 257, dtype=np.uint64))
+CASED_CODE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 _BLOCK = 1 << 17
@@ -109,6 +109,14 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.
     return mix(out + (ends - starts).astype(np.uint64))
 
 
+def hash_sequences(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Hashes of word sequences that follow each other without gaps; `firsts` has the first word of each."""
+    if len(firsts) == 0:
+        return np.empty(0, np.uint64)
+    place = np.arange(len(hashes)) - np.repeat(firsts, np.diff(np.append(firsts, len(hashes))))
+    return mix(np.add.reduceat(hashes * mix(place.astype(np.uint64) + np.uint64(1)), firsts))
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of true bytes that do not cross documents: starts, ends, first run of each document."""
     size = len(inside)
