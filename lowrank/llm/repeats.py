@@ -34,10 +34,12 @@ SAMPLE = MATCH - PERIOD + 1
 #: Text for each bucket, and suffixes that a task gathers before it passes them on.
 BUCKET_BYTES, MOST_BUCKETS = 12 << 20, 20_000
 GATHER = 4_000_000
-#: Documents without an id come last.
+#: Documents without an id come last. A document has fewer than 2^31 bytes, as any Spark string.
 LAST = (1 << 63) - 1
 
 _SUFFIXES = "bucket int, ids binary, tags binary, counts binary, hashes binary, places binary, settled boolean"
+#: Bytes kept of a string's hash beside its bucket. Marking the sample may err on the safe side, the last sort may not.
+MARK_WIDTH, MATCH_WIDTH = 4, 7
 _PLACES = "id long, tag int, places binary"
 
 
@@ -53,19 +55,32 @@ def _unpack(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel().view(np.int64)
 
 
+def _met(ids: np.ndarray, hashes: np.ndarray, earlier: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings another id has too (or a smaller id, if `earlier`), and one place of each different string."""
+    order = np.argsort(hashes)
+    own, value = ids[order], hashes[order]
+    first = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
+    group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
+    least = np.minimum.reduceat(own, first)
+    out = np.zeros(len(ids), bool)
+    out[order] = own > least[group] if earlier else (np.maximum.reduceat(own, first) > least)[group]
+    return out, order[first]
+
+
 def _rows(bucket: np.ndarray, ids: np.ndarray, tags: np.ndarray, hashes: np.ndarray, places: np.ndarray, width: int,
           settled: bool) -> pa.RecordBatch:
     """One row for each bucket; the suffixes come in document order."""
     order = np.argsort(bucket, kind="stable")
-    edges = np.flatnonzero(np.concatenate(([True], np.diff(bucket[order]) != 0, [True]))) if len(order) else np.zeros(1, int)
+    bucket = bucket[order]
+    edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
     columns: list[list] = [[] for _ in range(7)]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         at = order[a:b]
         own, tag, place = ids[at], tags[at], places[at]
         new = np.flatnonzero(np.concatenate(([True], (own[1:] != own[:-1]) | (tag[1:] != tag[:-1]))))
-        packed = (_pack(own[new], 8), _pack(tag[new], 2), _pack(np.diff(np.append(new, len(at))), 4), _pack(hashes[at], width),
-                  _pack(np.diff(place, prepend=0), 8))
-        for column, value in zip(columns, (int(bucket[at[0]]), *packed, settled), strict=True):
+        packed = (_pack(own[new], 8), _pack(tag[new], 2), _pack(np.diff(np.append(new, len(at))), 4),
+                  b"" if settled else _pack(hashes[at], width), _pack(np.diff(place, prepend=0), 8))
+        for column, value in zip(columns, (int(bucket[a]), *packed, settled), strict=True):
             column.append(value)
     kinds = (pa.int32(), *[pa.binary()] * 5, pa.bool_())
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -73,27 +88,18 @@ def _rows(bucket: np.ndarray, ids: np.ndarray, tags: np.ndarray, hashes: np.ndar
 
 
 def _pass_on(found: list[tuple], buckets: int, width: int, earlier: bool) -> Iterator[pa.RecordBatch]:
-    """Settle within the gathered documents what can be settled, and pass on one suffix for each string."""
+    """Settle within the gathered documents what can be settled, and pass on one suffix for each such string."""
     ids, tags, hashes, places = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.lexsort((ids, hashes))
-    sorted_ids, sorted_hashes = ids[order], hashes[order]
-    first = np.flatnonzero(np.concatenate(([True], sorted_hashes[1:] != sorted_hashes[:-1])))
-    group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
-    least = sorted_ids[first][group]
-    last = np.append(first[1:], len(order)) - 1
-    # Earlier: a smaller id has the string. Otherwise any other id will do, and the whole group is settled.
-    known = sorted_ids > least if earlier else (sorted_ids[last] != sorted_ids[first])[group]
-    settled = np.zeros(len(ids), bool)
-    settled[order[known]] = True
+    settled, one_each = _met(ids, hashes, earlier)
     rest = ~settled
-    if not earlier:
-        rest[order[first]] = True  # other tasks must still learn that the string exists
-    bucket = (hashes.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    rest[one_each] |= not earlier  # other tasks must still learn that the string exists
+    bucket = (hashes.view(np.uint64) % np.uint64(buckets)).astype(np.uint16)
+    hashes = hashes >> 8 * (8 - width)
     for some, done in ((rest, False), (settled, True)):
         some = np.flatnonzero(some)
         if len(some):
-            part = np.zeros(len(some), np.int32) + bucket[some[0]] if done else bucket[some]
-            yield _rows(part, ids[some], tags[some], hashes[some] >> 16 if width < 8 else hashes[some], places[some], 1 if done else width, done)
+            part = np.full(len(some), bucket[some[0]]) if done else bucket[some]
+            yield _rows(part, ids[some], tags[some], hashes[some], places[some], width, done)
 
 
 def _suffixes(pick: Callable, length: int, buckets: int, width: int, earlier: bool) -> Callable:
@@ -117,23 +123,24 @@ def _suffixes(pick: Callable, length: int, buckets: int, width: int, earlier: bo
 
 def _sampled(piece: W.Piece, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The cover sample of each document: every place from which SAMPLE bytes follow."""
-    counts = np.maximum(np.diff(piece.offsets) - SAMPLE + 1, 0)
+    reach = np.maximum(np.diff(piece.offsets) - SAMPLE + 1, 0)
+    counts = reach // PERIOD * len(COVER) + np.searchsorted(COVER, reach % PERIOD)
     owner = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-    chosen = np.isin(np.arange(PERIOD), COVER)[place % PERIOD]
-    return owner[chosen], (place + piece.offsets[:-1][owner])[chosen]
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    turn, member = np.divmod(number, len(COVER))
+    return owner, turn * PERIOD + np.array(COVER)[member] + piece.offsets[owner]
 
 
 def _places(batch: pa.RecordBatch, row: int) -> np.ndarray:
     lists = batch["places"][row].as_py() or []
-    return np.concatenate([np.frombuffer(x, np.int64) for x in lists]) if lists else np.empty(0, np.int64)
+    return np.concatenate([np.frombuffer(x, np.int32) for x in lists]) if lists else np.empty(0, np.int64)
 
 
 def _near_marked(piece: W.Piece, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Places from which MATCH bytes follow and hold a marked sample."""
     owners, starts = [], []
     for row, (begin, end) in enumerate(zip(piece.offsets[:-1].tolist(), piece.offsets[1:].tolist(), strict=True)):
-        marked = np.zeros(end - begin + PERIOD + 1, np.int64)
+        marked = np.zeros(end - begin + PERIOD + 1, np.int32)
         at = np.unique(_places(batch, piece.first + row))
         np.add.at(marked, np.maximum(at - PERIOD + 1, 0), 1)
         np.add.at(marked, at + 1, -1)
@@ -155,18 +162,10 @@ def _sort_bucket(width: int, earlier: bool) -> Callable:
             hashes.append(np.zeros(len(places[-1]), np.int64) if row["settled"] else _unpack(row["hashes"], width))
         id_, tag, hash_, place = (np.concatenate(x) for x in (ids, tags, hashes, places))
         if not rows[0]["settled"]:
-            order = np.lexsort((id_, hash_))
-            value, own = hash_[order], id_[order]
-            first = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
-            group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
-            last = np.append(first[1:], len(order)) - 1
-            hit = own > own[first][group] if earlier else (own[last] != own[first])[group]
-            order = order[hit]
-            id_, tag, place = id_[order], tag[order], place[order]
-        order = np.lexsort((place, tag, id_))
-        id_, tag, place = id_[order], tag[order], place[order]
+            hit = _met(id_, hash_, earlier)[0]
+            id_, tag, place = id_[hit], tag[hit], place[hit]
         edges = np.flatnonzero(np.concatenate(([True], (id_[1:] != id_[:-1]) | (tag[1:] != tag[:-1]), [True]))) if len(id_) else [0]
-        parts = [place[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        parts = [place[a:b].astype(np.int32).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array(id_[edges[:-1]]), pa.array(tag[edges[:-1]], pa.int32()), pa.array(parts, pa.binary())],
                                          ["id", "tag", "places"])
 
@@ -220,13 +219,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         suffixes = source.mapInArrow(_suffixes(pick, length, buckets, width, earlier), _SUFFIXES)
         found = suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
             _sort_bucket(width, earlier), _PLACES)
-        found = materialize(found)
+        places = materialize(materialize(found).groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
         spark.sparkContext._jvm.System.gc()  # lets Spark delete the shuffled suffixes before the next ones come
-        return found.groupBy("id", "tag").agg(F.collect_list("places").alias("places"))
+        return places
 
-    shared = marked(rows.select("id", "tag", "text"), _sampled, SAMPLE, 6, False)
+    shared = marked(rows.select("id", "tag", "text"), _sampled, SAMPLE, MARK_WIDTH, False)
     near = rows.select("id", "tag", "text").join(shared, ["id", "tag"])
-    earlier = marked(near, _near_marked, MATCH, 8, True)
+    earlier = marked(near, _near_marked, MATCH, MATCH_WIDTH, True)
     return rows.join(earlier, ["id", "tag"], "left").select("doc_id", "text", "places").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
