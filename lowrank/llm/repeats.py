@@ -102,12 +102,30 @@ def _pass_on(found: list[tuple], buckets: int, width: int, earlier: bool) -> Ite
             yield _rows(part, ids[some], tags[some], hashes[some], places[some], width, done)
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as zstd frames, which halves what a join has to move."""
+    codec = pa.Codec("zstd", 1)
+    for batch in batches:
+        texts = [(x or "").encode() for x in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["tag"], batch["doc_id"], pa.array([codec.compress(x, asbytes=True) for x in texts], pa.binary()),
+             pa.array([len(x) for x in texts], pa.int64())], ["id", "tag", "doc_id", "packed", "size"])
+
+
+def _text(batch: pa.RecordBatch) -> pa.Array:
+    if "text" in batch.schema.names:
+        return batch["text"]
+    codec = pa.Codec("zstd")
+    return pa.array([codec.decompress(x.as_buffer(), size, asbytes=True) if size else b""
+                     for x, size in zip(batch["packed"], batch["size"].to_pylist(), strict=True)], pa.large_binary()).cast(pa.large_string())
+
+
 def _suffixes(pick: Callable, length: int, buckets: int, width: int, earlier: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in batches:
             ids, tags = batch["id"].to_numpy(), batch["tag"].to_numpy()
-            for piece in W.pieces(batch["text"]):
+            for piece in W.pieces(_text(batch)):
                 owner, starts = pick(piece, batch)
                 hashes = W.hash_runs(piece.data, starts, starts + length, W.CASED_CODE).view(np.int64)
                 rows = owner + piece.first
@@ -188,8 +206,11 @@ def _sort_bucket(width: int, earlier: bool) -> Callable:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            data = np.frombuffer((text or "").encode(), np.uint8)
+        for row, text in enumerate(_text(batch)):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            if batch["copied"][row].as_py() and len(data) >= MATCH:
+                out.append((len(data), len(data), 1, hashlib.sha256().hexdigest()))
+                continue
             steps = np.zeros(len(data) + 1, np.int64)
             at = np.unique(_places(batch, row))
             steps[at] += 1
@@ -217,16 +238,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def marked(source: DataFrame, pick: Callable, length: int, width: int, earlier: bool) -> DataFrame:
         suffixes = source.mapInArrow(_suffixes(pick, length, buckets, width, earlier), _SUFFIXES)
-        found = suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
-            _sort_bucket(width, earlier), _PLACES)
-        places = materialize(materialize(found).groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
+        found = materialize(suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
+            _sort_bucket(width, earlier), _PLACES))
+        found = materialize(found.groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
+        del suffixes
         spark.sparkContext._jvm.System.gc()  # lets Spark delete the shuffled suffixes before the next ones come
-        return places
+        return found
+
+    # Of equal texts only the first is compared further; the others go as a whole.
+    texts = rows.select("id", "tag", F.xxhash64("text").alias("key"), F.xxhash64(F.reverse("text")).alias("other"))
+    firsts = texts.groupBy("key", "other").agg(F.min("id").alias("first"))
+    copies = materialize(texts.join(firsts, ["key", "other"]).filter("id > first").select("id", "tag").distinct())
 
     shared = marked(rows.select("id", "tag", "text"), _sampled, SAMPLE, MARK_WIDTH, False)
-    near = rows.select("id", "tag", "text").join(shared, ["id", "tag"])
-    earlier = marked(near, _near_marked, MATCH, MATCH_WIDTH, True)
-    return rows.join(earlier, ["id", "tag"], "left").select("doc_id", "text", "places").mapInArrow(
+    packed = rows.select("id", "tag", "doc_id", "text").mapInArrow(
+        _compress, "id long, tag int, doc_id long, packed binary, size long")
+    near = packed.join(shared.join(copies, ["id", "tag"], "left_anti"), ["id", "tag"])
+    earlier = marked(near, _near_marked, MATCH, MATCH_WIDTH, True).withColumn("copied", F.lit(False))
+    copies = copies.select("*", F.lit(None).cast("array<binary>").alias("places"), F.lit(True).alias("copied"))
+    return packed.join(earlier.unionByName(copies), ["id", "tag"], "left").select("doc_id", "packed", "size", "places", "copied").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
