@@ -33,7 +33,7 @@ PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 SAMPLE = MATCH - PERIOD + 1
 #: Text for each bucket, and suffixes that a task gathers before it passes them on.
 BUCKET_BYTES, MOST_BUCKETS = 12 << 20, 20_000
-GATHER = 4_000_000
+GATHER = 1_500_000
 #: Documents without an id come last. A document has fewer than 2^31 bytes, as any Spark string.
 LAST = (1 << 63) - 1
 
@@ -240,17 +240,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         suffixes = source.mapInArrow(_suffixes(pick, length, buckets, width, earlier), _SUFFIXES)
         found = materialize(suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
             _sort_bucket(width, earlier), _PLACES))
-        found = materialize(found.groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
-        del suffixes
-        spark.sparkContext._jvm.System.gc()  # lets Spark delete the shuffled suffixes before the next ones come
-        return found
+        return materialize(found.groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
+
+    shared = marked(rows.select("id", "tag", "text"), _sampled, SAMPLE, MARK_WIDTH, False)
 
     # Of equal texts only the first is compared further; the others go as a whole.
-    texts = rows.select("id", "tag", F.xxhash64("text").alias("key"), F.xxhash64(F.reverse("text")).alias("other"))
+    texts = rows.select("id", "tag", F.xxhash64("text").alias("key"), F.hash("text").alias("other"))
     firsts = texts.groupBy("key", "other").agg(F.min("id").alias("first"))
     copies = materialize(texts.join(firsts, ["key", "other"]).filter("id > first").select("id", "tag").distinct())
+    spark.sparkContext._jvm.System.gc()  # lets Spark delete the first shuffled suffixes before the next ones come
 
-    shared = marked(rows.select("id", "tag", "text"), _sampled, SAMPLE, MARK_WIDTH, False)
     packed = rows.select("id", "tag", "doc_id", "text").mapInArrow(
         _compress, "id long, tag int, doc_id long, packed binary, size long")
     near = packed.join(shared.join(copies, ["id", "tag"], "left_anti"), ["id", "tag"])
