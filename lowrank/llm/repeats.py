@@ -151,7 +151,7 @@ def _sampled(piece: W.Piece, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndar
 
 def _places(batch: pa.RecordBatch, row: int) -> np.ndarray:
     lists = batch["places"][row].as_py() or []
-    return np.concatenate([np.frombuffer(x, np.int32) for x in lists]) if lists else np.empty(0, np.int64)
+    return np.concatenate([np.cumsum(_unpack(x, 4)) for x in lists]) if lists else np.empty(0, np.int64)
 
 
 def _near_marked(piece: W.Piece, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +183,7 @@ def _sort_bucket(width: int, earlier: bool) -> Callable:
             hit = _met(id_, hash_, earlier)[0]
             id_, tag, place = id_[hit], tag[hit], place[hit]
         edges = np.flatnonzero(np.concatenate(([True], (id_[1:] != id_[:-1]) | (tag[1:] != tag[:-1]), [True]))) if len(id_) else [0]
-        parts = [place[a:b].astype(np.int32).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        parts = [_pack(np.diff(place[a:b], prepend=0), 4) for a, b in zip(edges[:-1], edges[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array(id_[edges[:-1]]), pa.array(tag[edges[:-1]], pa.int32()), pa.array(parts, pa.binary())],
                                          ["id", "tag", "places"])
 
@@ -238,8 +238,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def marked(source: DataFrame, pick: Callable, length: int, width: int, earlier: bool) -> DataFrame:
         suffixes = source.mapInArrow(_suffixes(pick, length, buckets, width, earlier), _SUFFIXES)
-        found = materialize(suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
-            _sort_bucket(width, earlier), _PLACES))
+        found = suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
+            _sort_bucket(width, earlier), _PLACES)
         return materialize(found.groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
 
     shared = marked(rows.select("id", "tag", "text"), _sampled, SAMPLE, MARK_WIDTH, False)
