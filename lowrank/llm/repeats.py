@@ -32,7 +32,7 @@ MATCH = 50
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 SAMPLE = MATCH - PERIOD + 1
 #: Text for each bucket, and suffixes that a task gathers before it passes them on.
-BUCKET_BYTES, MOST_BUCKETS = 12 << 20, 20_000
+BUCKET_BYTES, MOST_BUCKETS = 5 << 20, 20_000
 GATHER = 1_500_000
 #: Documents without an id come last. A document has fewer than 2^31 bytes, as any Spark string.
 LAST = (1 << 63) - 1
