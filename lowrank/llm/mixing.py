@@ -78,7 +78,7 @@ def mix(docs: DataFrame, domain: Column, share: float = 1.0, epochs: int = EPOCH
         (F.coalesce(F.pmod("budget", F.nullif("supply", F.lit(0))), F.lit(0))).alias("rest")))
 
     place = F.xxhash64("doc_id", F.lit(seed), "whole")
-    placed = slim.join(plan, levels).withColumn("_place", place).withColumn("slice", F.shiftright("_place", 50))
+    placed = slim.join(plan, levels).withColumn("_place", place).withColumn("slice", F.shiftright("_place", 54))
     slices = placed.groupBy(*levels, "slice", "rest").agg(F.sum("tokens").alias("tokens"))
     running = F.sum("tokens").over(Window.partitionBy(*levels).orderBy("slice"))
     ends = slices.withColumn("before", running - F.col("tokens")).filter("before <= rest and before + tokens > rest")
