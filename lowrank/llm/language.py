@@ -26,7 +26,9 @@ from lowrank.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 #: Labelled documents to learn from, at most; a seeded choice.
-TRAINING_DOCS = 4_000
+TRAINING_DOCS = 2_000
+#: Words that a round of learning has in memory at a time.
+LEARN_WORDS = 20_000
 ROUNDS = 4
 UNKNOWN = "und"
 #: Longer words are scored in parts of so many bytes, which keeps the products within range.
@@ -125,14 +127,16 @@ def _backward(found: Segments, chances: np.ndarray) -> np.ndarray:
 
 def learn(words: list[bytes], counts: np.ndarray, pieces: Pieces, rounds: int = ROUNDS) -> np.ndarray:
     """Piece probabilities (pieces, languages) from word counts (words, languages)."""
-    found = segments(words, pieces)
     chances = np.full((len(pieces.hashes), counts.shape[1]), 1 / len(pieces.hashes))
     for _ in range(rounds):
-        ahead, behind = forward(found, chances), _backward(found, chances)
-        share = counts / np.maximum(ahead[found.lasts], 1e-300)
-        owner = np.searchsorted(found.firsts, found.start, "right") - 1
-        used = ahead[found.start] * chances[found.piece] * behind[found.end] * share[owner]
-        sums = np.stack([np.bincount(found.piece, u, len(pieces.hashes)) for u in used.T], axis=1) + 0.05
+        sums = np.full(chances.shape, 0.05)
+        for at in range(0, len(words), LEARN_WORDS):
+            found = segments(words[at : at + LEARN_WORDS], pieces)
+            ahead, behind = forward(found, chances), _backward(found, chances)
+            share = counts[at : at + LEARN_WORDS] / np.maximum(ahead[found.lasts], 1e-300)
+            owner = np.searchsorted(found.firsts, found.start, "right") - 1
+            used = ahead[found.start] * chances[found.piece] * behind[found.end] * share[owner]
+            sums += np.stack([np.bincount(found.piece, u, len(pieces.hashes)) for u in used.T], axis=1)
         chances = sums / sums.sum(axis=0)
     return chances
 
