@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ SAMPLE = MATCH - PERIOD + 1
 #: Text for each bucket, and suffixes that a task gathers before it passes them on.
 BUCKET_BYTES, MOST_BUCKETS = 5 << 20, 20_000
 GATHER = 1_500_000
+#: Whole suffixes are sorted in so many rounds, each with its share of the buckets, to bound what is moved at once.
+ROUNDS = 2
 #: Documents without an id come last. A document has fewer than 2^31 bytes, as any Spark string.
 LAST = (1 << 63) - 1
 
@@ -120,7 +123,7 @@ def _text(batch: pa.RecordBatch) -> pa.Array:
                      for x, size in zip(batch["packed"], batch["size"].to_pylist(), strict=True)], pa.large_binary()).cast(pa.large_string())
 
 
-def _suffixes(pick: Callable, length: int, buckets: int, width: int, earlier: bool) -> Callable:
+def _suffixes(pick: Callable, length: int, buckets: int, width: int, earlier: bool, rounds: int, turn: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in batches:
@@ -128,6 +131,9 @@ def _suffixes(pick: Callable, length: int, buckets: int, width: int, earlier: bo
             for piece in W.pieces(_text(batch)):
                 owner, starts = pick(piece, batch)
                 hashes = W.hash_runs(piece.data, starts, starts + length, W.CASED_CODE).view(np.int64)
+                if rounds > 1:
+                    now = np.flatnonzero((hashes & 0xFFFF) % rounds == turn)
+                    owner, starts, hashes = owner[now], starts[now], hashes[now]
                 rows = owner + piece.first
                 found.append((ids[rows], tags[rows], hashes, starts - piece.offsets[owner]))
                 size += len(starts)
@@ -236,11 +242,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = min(max(8, size // BUCKET_BYTES), MOST_BUCKETS)
 
-    def marked(source: DataFrame, pick: Callable, length: int, width: int, earlier: bool) -> DataFrame:
-        suffixes = source.mapInArrow(_suffixes(pick, length, buckets, width, earlier), _SUFFIXES)
+    def marked(source: DataFrame, pick: Callable, length: int, width: int, earlier: bool,
+               rounds: int = 1, turn: int = 0) -> DataFrame:
+        suffixes = source.mapInArrow(_suffixes(pick, length, buckets, width, earlier, rounds, turn), _SUFFIXES)
         found = suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
             _sort_bucket(width, earlier), _PLACES)
-        return materialize(found.groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
+        found = materialize(found.groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
+        found.count()  # Spark holds on to the last query, and with it to the shuffled suffixes
+        spark.sparkContext._jvm.System.gc()  # lets it delete them before the next ones come
+        return found
 
     shared = marked(rows.select("id", "tag", "text"), _sampled, SAMPLE, MARK_WIDTH, False)
 
@@ -248,12 +258,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = rows.select("id", "tag", F.xxhash64("text").alias("key"), F.hash("text").alias("other"))
     firsts = texts.groupBy("key", "other").agg(F.min("id").alias("first"))
     copies = materialize(texts.join(firsts, ["key", "other"]).filter("id > first").select("id", "tag").distinct())
-    spark.sparkContext._jvm.System.gc()  # lets Spark delete the first shuffled suffixes before the next ones come
 
     packed = rows.select("id", "tag", "doc_id", "text").mapInArrow(
         _compress, "id long, tag int, doc_id long, packed binary, size long")
     near = packed.join(shared.join(copies, ["id", "tag"], "left_anti"), ["id", "tag"])
-    earlier = marked(near, _near_marked, MATCH, MATCH_WIDTH, True).withColumn("copied", F.lit(False))
+    turns = [marked(near, _near_marked, MATCH, MATCH_WIDTH, True, ROUNDS, turn) for turn in range(ROUNDS)]
+    earlier = reduce(DataFrame.unionByName, turns).groupBy("id", "tag").agg(F.flatten(F.collect_list("places")).alias("places"))
+    earlier = earlier.withColumn("copied", F.lit(False))
     copies = copies.select("*", F.lit(None).cast("array<binary>").alias("places"), F.lit(True).alias("copied"))
     return packed.join(earlier.unionByName(copies), ["id", "tag"], "left").select("doc_id", "packed", "size", "places", "copied").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
