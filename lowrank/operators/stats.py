@@ -19,11 +19,16 @@ def cells(rows: DataFrame, key: str = "dataset", vec: str = "features") -> DataF
 
 
 def feature_summary(rows: DataFrame, key: str = "dataset", vec: str = "features") -> DataFrame:
-    """Per key and feature: n_rows, mean, sample stddev, min and max."""
+    """Per key and feature: n_rows, mean, sample stddev, min and max.
+
+    Merged partial sums leave rounding residues, so a constant feature takes its own value as mean and
+    0 as deviation.
+    """
+    constant = F.min("value") == F.max("value")
     return cells(rows, key, vec).groupBy(key, "feature").agg(
         F.count("value").alias("n_rows"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
+        F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
+        F.when(constant & (F.count("value") > 1), 0.0).otherwise(F.stddev_samp("value")).alias("stddev"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )

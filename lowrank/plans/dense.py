@@ -367,18 +367,23 @@ def reconstruction_term(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reconstruction_error(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
+def _row_errors(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
     scored, st = _scored_rows(spark, folder, rows)
     return error_op(scored, st).select("dataset", "profile_id", "error", "sample_code")
 
 
+def reconstruction_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each valid row is from its reconstruction."""
+    return _row_errors(spark, folder).drop("sample_code")
+
+
 def top_anomalies(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` worst-reconstructed rows per dataset (ties by profile_id)."""
     from pyspark.sql import Window
 
     w = Window.partitionBy("dataset").orderBy(F.col("error").desc(), F.col("profile_id").asc())
     return (
-        reconstruction_error(spark, folder)
+        _row_errors(spark, folder)
         .withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("dataset", F.col("rank").cast("int"), "profile_id", "error", "sample_code")
@@ -387,7 +392,7 @@ def top_anomalies(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def reconstruction_r2(spark: SparkSession, folder: str) -> DataFrame:
     rows = written_valid_profiles(spark, folder)
-    err = reconstruction_error(spark, folder, rows).groupBy("dataset").agg(
+    err = _row_errors(spark, folder, rows).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("error").alias("residual_sq")
     )
     frob = stats.centered_frobenius(rows).select("dataset", "frob_sq")

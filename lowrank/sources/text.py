@@ -37,7 +37,8 @@ def parse_lines(lines: DataFrame, widths: DataFrame) -> DataFrame:
         F.broadcast(widths), "dataset"
     ).withColumn("_fields", fields)
     blank = F.regexp_replace(F.col("line"), r"[ \t\r]", "") == ""
-    good = F.forall("_fields", lambda f: f.rlike(DECIMAL_FIELD))
+    # A number such as 1e999 has the right form but no finite value.
+    good = F.forall("_fields", lambda f: f.rlike(DECIMAL_FIELD) & (F.abs(f.try_cast("double")) < float("inf")))
     status = (
         F.when(blank, F.lit("blank"))
         .when(F.size("_fields") != F.col("n_features"), F.lit("wrong_width"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lowrank.operators.em import fit_on_moments
 from lowrank.plans.states import latest_states
-from lowrank.session import checkpoint_dir
+from lowrank.session import checkpoint_dir, is_folder
 from lowrank.sources.tables import LAYOUT_ROWS, catalogue, dim_ok
 from lowrank.streaming.ingest import (
     arrival_counts, current_table, reduced_table, run_ingest, stream_moments,
@@ -31,8 +31,10 @@ def ingest_folder(spark: SparkSession, folder: str, models: DataFrame | None = N
                   keep: tuple[str, ...] = ()) -> str:
     """Stream the profile deliveries of ``folder`` and return the stream's state folder."""
     root = _fresh_root(spark)
-    run_ingest(spark, folder, root, catalogue(spark, folder, LAYOUT_ROWS), models=models,
-               glob=PROFILES_FILE, keep=keep)
+    table = os.path.join(folder, PROFILES_FILE)
+    source, glob = (table, None) if is_folder(spark, table) else (folder, PROFILES_FILE)
+    run_ingest(spark, source, root, catalogue(spark, folder, LAYOUT_ROWS), models=models,
+               glob=glob, keep=keep)
     return root
 
 
