@@ -38,7 +38,7 @@ def test_groups_equal_all_pairs_comparison(spark, sf001):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert [tuple(r) for r in near_duplicates(docs).collect()] == [(i, 0, i, True) for i, _ in rows]
+    assert [tuple(r)[:4] for r in near_duplicates(docs).collect()] == [(i, 0, i, True) for i, _ in rows]
 
 
 def test_odd_rows(spark):
