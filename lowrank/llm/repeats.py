@@ -18,6 +18,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -156,6 +158,7 @@ def _sampled(piece: W.Piece, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndar
 
 
 def _places(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    """The marked places of a document, from one or several packed lists without common places."""
     lists = batch["places"][row].as_py() or []
     return np.concatenate([np.cumsum(_unpack(x, 4)) for x in lists]) if lists else np.empty(0, np.int64)
 
@@ -165,7 +168,7 @@ def _near_marked(piece: W.Piece, batch: pa.RecordBatch) -> tuple[np.ndarray, np.
     owners, starts = [], []
     for row, (begin, end) in enumerate(zip(piece.offsets[:-1].tolist(), piece.offsets[1:].tolist(), strict=True)):
         marked = np.zeros(end - begin + PERIOD + 1, np.int32)
-        at = np.unique(_places(batch, piece.first + row))
+        at = _places(batch, piece.first + row)
         np.add.at(marked, np.maximum(at - PERIOD + 1, 0), 1)
         np.add.at(marked, at + 1, -1)
         near = np.flatnonzero(np.cumsum(marked)[: max(0, end - begin - MATCH + 1)] > 0)
@@ -174,8 +177,13 @@ def _near_marked(piece: W.Piece, batch: pa.RecordBatch) -> tuple[np.ndarray, np.
     return np.concatenate(owners), np.concatenate(starts)
 
 
-def _sort_bucket(width: int, earlier: bool) -> Callable:
-    """Sort the suffixes of each bucket and return the places of those that the rule marks."""
+def _packets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _sort_bucket(buckets: int, width: int, earlier: bool) -> Callable:
+    """Sort the suffixes of each bucket and send the places that the rule marks to the buckets of their documents."""
     def marked(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         ids, tags, hashes, places = [], [], [], []
         for row in rows:
@@ -187,28 +195,43 @@ def _sort_bucket(width: int, earlier: bool) -> Callable:
         id_, tag, hash_, place = (np.concatenate(x) for x in (ids, tags, hashes, places))
         if not rows[0]["settled"]:
             hit = _met(id_, hash_, earlier)[0]
-            id_, tag, place = id_[hit], tag[hit], place[hit]
-        edges = np.flatnonzero(np.concatenate(([True], (id_[1:] != id_[:-1]) | (tag[1:] != tag[:-1]), [True]))) if len(id_) else [0]
-        parts = [_pack(np.diff(place[a:b], prepend=0), 4) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(id_[edges[:-1]]), pa.array(tag[edges[:-1]], pa.int32()), pa.array(parts, pa.binary())],
-                                         ["id", "tag", "places"])
+            id_, tag, hash_, place = id_[hit], tag[hit], hash_[hit], place[hit]
+        if len(id_):
+            home = (W.mix(id_.view(np.uint64) + W.mix(tag)) % np.uint64(buckets)).astype(np.uint16)
+            yield _rows(home, id_, tag, hash_, place, width, True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["settled"]:
-                    yield from marked([row])
-                    continue
-                if waiting and waiting[0]["bucket"] != row["bucket"]:
-                    yield from marked(waiting)
-                    waiting = []
-                waiting.append(row)
-        if waiting:
-            yield from marked(waiting)
+        number = count()  # settled packets need no others and are taken one at a time
+        for _, rows in groupby(_packets(batches), lambda row: (row["bucket"], next(number) if row["settled"] else -1)):
+            yield from marked(list(rows))
     return run
 
 
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document with marked places: all of them, ascending."""
+    for _, packets in groupby(_packets(batches), itemgetter("bucket")):
+        parts = [(_unpack(x["ids"], 8), _unpack(x["tags"], 2), _unpack(x["counts"], 4), np.cumsum(_unpack(x["places"], 8)))
+                 for x in packets]
+        ids, tags, counts, places = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.lexsort((tags, ids))
+        new = np.ones(len(order), bool)
+        new[1:] = (ids[order][1:] != ids[order][:-1]) | (tags[order][1:] != tags[order][:-1])
+        owner = np.empty(len(order), np.int64)
+        owner[order] = np.cumsum(new) - 1
+        places |= np.repeat(owner << 31, counts)  # a place has fewer than 32 bits
+        places.sort()
+        edges = np.searchsorted(places, np.arange(new.sum() + 1) << 31)
+        places &= (1 << 31) - 1
+        packed = []
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            steps = np.diff(places[a:b], prepend=0)
+            steps = np.concatenate((steps[:1], steps[1:][steps[1:] > 0]))  # rows with one id and text mark the same places
+            packed.append(_pack(steps, 4))
+        first = order[new]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[first]), pa.array(tags[first], pa.int32()), pa.array(packed, pa.binary())], ["id", "tag", "places"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -218,7 +241,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append((len(data), len(data), 1, hashlib.sha256().hexdigest()))
                 continue
             steps = np.zeros(len(data) + 1, np.int64)
-            at = np.unique(_places(batch, row))
+            at = _places(batch, row)
             steps[at] += 1
             steps[at + MATCH] -= 1
             gone = np.cumsum(steps)[:-1] > 0
@@ -245,9 +268,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def marked(source: DataFrame, pick: Callable, length: int, width: int, earlier: bool,
                rounds: int = 1, turn: int = 0) -> DataFrame:
         suffixes = source.mapInArrow(_suffixes(pick, length, buckets, width, earlier, rounds, turn), _SUFFIXES)
-        found = suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
-            _sort_bucket(width, earlier), _PLACES)
-        found = materialize(found.groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
+        hits = suffixes.repartition(buckets, "bucket").sortWithinPartitions("settled", "bucket").mapInArrow(
+            _sort_bucket(buckets, width, earlier), _SUFFIXES)
+        found = materialize(hits.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+            _by_document, _PLACES).withColumn("places", F.array("places")))
         found.count()  # Spark holds on to the last query, and with it to the shuffled suffixes
         spark.sparkContext._jvm.System.gc()  # lets it delete them before the next ones come
         return found
