@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Partials merged by one grouped task at each level of the merge tree.
 MERGE_FAN_IN = 16
+# Tasks that read one input file, as a rule at most; more of them only make the last merge wider.
+TASKS_PER_FILE = 8
 
 
 def _merge_into(acc, n_b, mean_b, scat_b):
@@ -165,7 +167,8 @@ def moments(df: DataFrame, key: str = "dataset", vec: str = "features", full: bo
     Every row of a key must have the same width.
     """
     rows = df.select(F.col(key).cast("string").alias(key), F.col(vec).cast("array<double>").alias(vec))
-    n_parts = max(1, rows.rdd.getNumPartitions())
+    # An upper bound on the tasks, from settings and file names alone: asking for the number runs the input.
+    n_parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_FILE * len(df.inputFiles()))
     partials = rows.mapInArrow(_partials_fn(key, vec, full), _ddl(key))
     return merge_partials(partials, key, n_parts, full, fan_in)
 

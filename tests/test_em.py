@@ -29,6 +29,15 @@ def test_one_exact_step(spark):
     assert np.allclose(z.ravel(), [28 / 9, 20 / 9, 56 / 9, -8 / 9])
 
 
+def test_building_moments_runs_nothing(spark):
+    rows = _frame(spark, [[3, 1], [1, 1], [2, 3]], parts=3).groupBy("dataset", "features").count()
+    spark.sparkContext.setJobGroup("build-moments", "build only")
+    mom = moments(rows)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("build-moments")
+    assert mom.collect()[0].n == 3
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("build-moments")
+
+
 def test_seeded_start_stream():
     c, ss = seeded_start(3, 2)
     assert np.allclose(c.ravel()[:3], [0.49671415, -0.13826430, 0.64768854])

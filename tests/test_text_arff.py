@@ -162,3 +162,10 @@ def test_text_job_refuses_bad_requests(spark, tmp_path):
     (empty / "blank.txt").write_text("\n  \n")
     with pytest.raises(ValueError):
         matrices.reduce_text_job(spark, str(empty), str(tmp_path / "out_e"), dim=1)
+
+
+def test_arff_tabs_and_quoted_commas(spark):
+    lines = ["@relation r", "@attribute x real", "@attribute class {'a, b', c}", "@data", "\t", "1,\t'a, b'", "\t2 , c\t", ",'c'"]
+    frame = spark.createDataFrame([("d", "f", n, x) for n, x in enumerate(lines)], "dataset string, path string, line_no long, line string")
+    rows = arff.parse_arff_lines(frame)[0].orderBy("line_no").collect()
+    assert [(r["values"], r.class_label) for r in rows] == [([1.0], "a, b"), ([2.0], "c"), ([None], "c")]
