@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class _Element:
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: _Element | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
-        self.children: list = []  # texts, breaks (1: new line, 2: blank line), line blocks, table rows and lists of these
+        self.children: list = []  # texts, breaks (0: <br>, 1: new line, 2: blank line), line blocks, table rows and lists of these
 
 
 def _close(element: _Element, tags: set[str], shields: set[str]) -> _Element:
@@ -137,6 +138,21 @@ def _lines(items: list) -> list[str]:
     return out
 
 
+def _preformatted(items: list) -> list:
+    """Plain text as blocks of its own lines with their spacing; finished blocks and the breaks around them stay."""
+    out: list = []
+    for plain, run in groupby(_flat(items), lambda x: isinstance(x, str) or x == 0):
+        if not plain:
+            out += run
+            continue
+        text = "".join(x if isinstance(x, str) else "\n" for x in run)
+        if text.strip():
+            out.append(("lines", (text if out else text.lstrip("\n")).removesuffix("\n").split("\n")))
+    if out and isinstance(out[-1], tuple) and out[-1][0] == "lines":
+        out[-1] = ("lines", "\n".join(out[-1][1]).rstrip("\n").split("\n"))
+    return out
+
+
 def _table(rows: list[list[tuple[int, list[str]]]]) -> list[str]:
     """Rows of cells (columns spanned, lines) with the columns lined up."""
     widths: dict[int, int] = {}
@@ -184,7 +200,9 @@ def page_text(page: str | None) -> str:
             loose = [x for x in parts if not (isinstance(x, tuple) and x[0] == "row")]
             own[:] = [2, *loose, 1, ("lines", _table([x[1] for x in parts if isinstance(x, tuple) and x[0] == "row"])), 2]
         elif tag == "pre":
-            own[:] = [2, ("lines", "".join(x if isinstance(x, str) else "\n" for x in _flat(own)).strip("\n").split("\n")), 2]
+            own[:] = [2, *_preformatted(own), 2]
+        elif tag == "br":
+            own[:] = [0]
         elif tag in ("ul", "ol"):
             number, marked = 0, []
             for child in own:

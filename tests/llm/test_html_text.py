@@ -14,6 +14,12 @@ def test_table_columns_line_up():
     assert page_text(page) == "T\nname       n\nlong name  1\nboth          z"
 
 
+def test_blocks_inside_preformatted_text():
+    page = "<div><pre>a  b<br>c\n<table><tr><td>x<td>y</table>  d\n<ul><li>one<li>two</ul><pre>  in</pre></pre></div>end"
+    assert page_text(page) == "a  b\nc\n\nx  y\n\n  d\n\n- one\n- two\n\n  in\n\nend"
+    assert page_text("<div><pre>open<ol><li>kept</ol></div><p>after") == "open\n\n1. kept\n\nafter"
+
+
 def test_odd_pages():
     deep = "<div>" * 50_000 + "core" + "</div>" * 10
     assert [page_text(x) for x in (None, "", "plain < text", "</b>a</td>", "<a href='x", deep, "<td>lone")] == [
