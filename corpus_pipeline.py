@@ -27,8 +27,8 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are long enough, not repetitive and not made of their source's boilerplate."""
-    return _kept(docs, quality.judge(docs))
+    """Documents that are long enough and not repetitive, without the lines that are their source's boilerplate."""
+    return quality.good_documents(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

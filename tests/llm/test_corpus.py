@@ -28,6 +28,18 @@ def test_boilerplate_lines_of_a_host(spark):
     got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(own + notice, "doc_id long, text string, source string")).collect()}
     assert [i for i, r in got.items() if not r.kept] == [99]
     assert got[0].n_boilerplate_words == 11
+    assert (got[0].text, got[99].text, got[98].text) == (own[0][1].split("\n")[1], "", notice[1][1])
+
+
+def test_good_documents_lose_their_boilerplate(spark):
+    notice = "Accept all cookies of this site to read on and on"
+    own = [(i, " ".join(f"é{i}x{k}" for k in range(60))) for i in range(30)]
+    rows = [(i, f"{text}\n{notice}\n\nlast {i}", "a", i) for i, text in own] + [(50, None, "a", 50), (51, notice, None, 51)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_words int")
+    for out in (quality.good_documents(docs), corpus_pipeline.good_quality(spark, docs, "")):
+        assert out.columns == docs.columns
+        assert sorted(map(tuple, out.collect()), key=str) == sorted(
+            [*((i, f"{text}\n\nlast {i}", "a", i) for i, text in own), (51, notice, None, 51)], key=str)
 
 
 def test_shards_are_even_and_whole(spark, sf001, odd):
