@@ -17,6 +17,8 @@ from lowrank.sources.tables import read_table
 
 #: Part of the corpus that the mix takes; no document is read twice.
 MIX_SHARE = 0.8
+#: Documents at least this similar are copies of each other.
+COPY_SIMILARITY = 0.8
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-copies: the smallest id; of equal rows, one."""
-    kept = _kept(docs, near_duplicates.near_duplicates(docs))
+    kept = _kept(docs, near_duplicates.near_duplicates(docs, COPY_SIMILARITY))
     return kept.withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"]).drop("_key")
 
 

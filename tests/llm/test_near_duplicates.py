@@ -1,8 +1,9 @@
 import re
 
+import corpus_pipeline
 import pytest
 
-from lowrank.llm.near_duplicates import document_near_duplicates, near_duplicates
+from lowrank.llm.near_duplicates import document_near_duplicates, groups_for, near_duplicates
 from lowrank.sources.tables import read_table
 
 
@@ -49,3 +50,16 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str)
     assert got == sorted([(5, 3, False), (5, 3, False), (3, 3, True), (None, 3, False), (7, 7, True), (8, 8, True),
                           (9, 9, True), (11, 10, False), (10, 10, True), (12, 12, True), (13, 13, True)], key=str)
+
+
+def test_similarity_sets_the_limit(spark):
+    assert (groups_for(0.85), groups_for(0.8)) == (8, 11)
+    # Pairs with 100 shingles each: 90 in common are 90 / 110 = 0.818 alike.
+    rows = []
+    for pair in range(300):
+        words = [f"p{pair}w{k}" for k in range(104)]
+        rows += [(2 * pair, " ".join(words), "a"), (2 * pair + 1, " ".join([*words[:94], *(f"p{pair}x{k}" for k in range(10))]), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert near_duplicates(docs).filter("kept").count() == 600
+    assert near_duplicates(docs, 0.8).filter("kept").count() <= 302
+    assert corpus_pipeline.one_of_each(spark, docs, "").count() <= 302
