@@ -15,7 +15,6 @@ share weighs no more than one entry for each task's share of text.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count, groupby
@@ -234,30 +233,34 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
+        kept, starts, ends, bounds = [], [], [], [0]
         for row, text in enumerate(_text(batch)):
             data = np.frombuffer(text.as_buffer(), np.uint8)
-            if batch["copied"][row].as_py() and len(data) >= MATCH:
-                out.append((len(data), len(data), 1, hashlib.sha256().hexdigest()))
-                continue
             steps = np.zeros(len(data) + 1, np.int64)
-            at = _places(batch, row)
-            steps[at] += 1
-            steps[at + MATCH] -= 1
+            if batch["copied"][row].as_py() and len(data) >= MATCH:
+                steps[0] = 1
+            else:
+                at = _places(batch, row)
+                steps[at] += 1
+                steps[at + MATCH] -= 1
             gone = np.cumsum(steps)[:-1] > 0
-            spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(len(gone) > 0 and gone[0])
-            out.append((len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-        columns = zip(*out, strict=True) if out else ([], [], [], [])
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
-                                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+            starts.append(edges[::2])
+            ends.append(edges[1::2])
+            bounds.append(bounds[-1] + len(edges) // 2)
+            kept.append(data[~gone].tobytes())
+        if kept:
+            spans = pa.StructArray.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (starts, ends)], ["start", "end"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(kept, pa.binary()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)],
+                ["doc_id", "kept", "removed"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """Measure what is left of `docs` (doc_id, text) once strings of earlier documents are removed.
+    """Remove from `docs` (doc_id, text) the strings that earlier documents have.
 
-    One row per input row: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept_sha256 of the rest. A null
-    text is empty. Rows with the same id do not remove from each other; rows without an id come after all others.
+    One row per input row: doc_id, kept (the UTF-8 bytes that are left; a removed string may begin or end inside a
+    character) and removed (start and end byte of each removed run, ascending). A null text is empty. Rows with the same id do not remove from each other; rows without an id come after all others.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("id"),
@@ -291,9 +294,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     earlier = earlier.withColumn("copied", F.lit(False))
     copies = copies.select("*", F.lit(None).cast("array<binary>").alias("places"), F.lit(True).alias("copied"))
     return packed.join(earlier.unionByName(copies), ["id", "tag"], "left").select("doc_id", "packed", "size", "places", "copied").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        _remove, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
+
+
+def digests(left: DataFrame) -> DataFrame:
+    """Sizes and checksum of what `without_repeats` returns: n_bytes, n_removed, n_spans and kept_sha256 for each row."""
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return left.select("doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without the strings of documents before it."""
-    return without_repeats(read_table(spark, folder, "documents"))
+    """Sizes and checksum of every document without the strings of documents before it."""
+    return digests(without_repeats(read_table(spark, folder, "documents")))
