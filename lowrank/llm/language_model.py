@@ -4,22 +4,26 @@ A document is read as its words (lower-case A-Z), a space after each, and an end
 byte follows each context of up to ORDER bytes, over all training documents. A byte that the longest known
 context has seen gets its share there; otherwise the model escapes to the next shorter context, where the
 symbols already ruled out are excluded, down to even chances for all bytes left. Each symbol
-of a context gives up half a count to the escape, which also has what the context saw of symbols too rare to keep.
+of a context gives up half a count to the escape.
 
-A context or symbol is kept if it makes up at least 1 / MOST_KEPT of the training bytes. So no order can keep more than
-MOST_KEPT entries, whatever the corpus, and the model can be sent to every task.
+Every context and symbol counts, however rare, so the model grows with the corpus and no task holds all of it. Documents
+are taken in chunks. The different codes of a chunk (a byte with the ORDER bytes before it) go to parts of the model, dealt
+by the SHARED bytes before the predicted one. A part thus has all counts of its longer contexts; the shorter ones are
+as few as the alphabet allows and are sent to all parts. The chances then return to the chunk.
 
-Beside it stands an add-one unigram score over words. Frequent words are bounded in the same way and sent along; all
-others are looked up with a join.
+Beside it stands an add-one unigram score over words. Words that make up at least 1 / MOST_KEPT of all are sent to every
+task; all others are looked up with a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,11 @@ from lowrank.sources.tables import read_table
 ORDER = 6
 MOST_KEPT = 1 << 20
 END = 10
+#: Contexts shorter than SHARED bytes are known to every part of the model.
+SHARED, PARTS = 4, 1024
+#: Text in a chunk, and codes gathered before equal ones are added up.
+CHUNK_BYTES, GATHER = 32 << 20, 4_000_000
+_LOW = (1 << 8 * SHARED) - 1
 _RECENT = 1 << 20
 
 
@@ -54,9 +63,10 @@ def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, values[at] == wanted
 
 
-def build_levels(contexts: list[tuple[np.ndarray, np.ndarray]], grams: list[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
-    """The model from (context, total) and (context and byte, count) of each context length, shortest first."""
-    levels: list[Level] = []
+def build_levels(contexts: list[tuple[np.ndarray, np.ndarray]], grams: list[tuple[np.ndarray, np.ndarray]],
+                 shorter: Sequence[Level] = ()) -> list[Level]:
+    """The model from (context, total) and (context and byte, count) of each context length, shortest first, on top of `shorter`."""
+    levels = list(shorter)
     for (context, total), (gram, count) in zip(contexts, grams, strict=True):
         order = np.argsort(context)
         context, total = context[order], total[order]
@@ -125,36 +135,91 @@ def _tally(values: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Codes (`kind` 0) and word hashes (1) of training texts, counted for a few megabytes at a time."""
-    def flush(kind: int) -> pa.RecordBatch:
-        value, count = _tally(*tallies[kind])
-        tallies[kind] = ([], [])
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(value), kind)), pa.array(value), pa.array(count)], ["kind", "value", "n"])
-
-    tallies: list[tuple[list[np.ndarray], list[np.ndarray]]] = [([], []), ([], [])]
+    """Word hashes of training texts, counted for a few megabytes at a time."""
+    for batch in batches:
+        for piece in W.pieces(batch["text"], 1 << 22):
+            value, count = np.unique(W.words_of(piece).hashes.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(count)], ["value", "n"])
+
+
+_CHUNKS = "chunk long, part int, codes binary, numbers binary, doc_id long, text_key long, held_out boolean, text string"
+
+
+def _rows(count: int, **columns: pa.Array | list) -> pa.RecordBatch:
+    """Rows of a table of chunks; columns that are not given are null."""
+    kinds = {"part": pa.int32(), "codes": pa.binary(), "numbers": pa.binary(), "held_out": pa.bool_(), "text": pa.string()}
+    names = [x.split()[0] for x in _CHUNKS.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[x], kinds.get(x, pa.int64())) if isinstance(columns.get(x), list) else
+         columns[x] if x in columns else pa.nulls(count, kinds.get(x, pa.int64())) for x in names], names)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents with their chunk, and each chunk's different codes by part with their counts in training texts."""
+    def codes_of_chunk() -> Iterator[pa.RecordBatch]:
+        code, count = _tally(*tally)
+        low, which = np.unique(code & _LOW, return_inverse=True)
+        part = (W.mix((code >> 8) & _LOW) % np.uint64(PARTS)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        code, seen, part = code[order], count[order], part[order]
+        edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+        spans = list(zip(edges[:-1], edges[1:], strict=True))
+        yield _rows(len(spans) + 1, chunk=[chunk] * (len(spans) + 1), part=[-1, *(int(part[a]) for a, _ in spans)],
+                    codes=[low.tobytes(), *(code[a:b].tobytes() for a, b in spans)],
+                    numbers=[np.bincount(which, count, len(low)).astype(np.int64).tobytes(), *(seen[a:b].tobytes() for a, b in spans)])
+
+    chunk, size, gathered = TaskContext.get().partitionId() << 32, 0, 0
+    tally: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
     for batch in batches:
+        trained = ~batch["held_out"].fill_null(True).to_numpy(zero_copy_only=False)
         for piece in W.pieces(batch["text"], 1 << 20):
-            words = W.words_of(piece)
-            for kind, found in enumerate((_codes(piece, words)[0], words.hashes.view(np.int64))):
-                value, count = np.unique(found, return_counts=True)
-                tallies[kind][0].append(value)
-                tallies[kind][1].append(count)
-                if sum(map(len, tallies[kind][0])) > 4_000_000:
-                    yield flush(kind)
-    yield from (flush(kind) for kind in (0, 1) if tallies[kind][0])
-
-
-def _learn(counted: DataFrame, least: int) -> list[Level]:
-    """Collect the bounded model from the counts of whole codes."""
-    contexts, grams = [], []
-    for length in range(ORDER + 1):
-        value = F.col("value").bitwiseAND(F.lit((1 << (8 * (length + 1))) - 1))
-        seen = counted.groupBy(value.alias("value")).agg(F.sum("n").alias("n"))
-        after = seen.groupBy(F.shiftright("value", 8).alias("value")).agg(F.sum("n").alias("n"))
-        for table, into in ((after, contexts), (seen, grams)):
-            rows = table.filter(F.col("n") >= least).toArrow()
-            into.append((rows["value"].to_numpy(), rows["n"].to_numpy()))
-    return build_levels(contexts, grams)
+            codes, firsts = _codes(piece, W.words_of(piece))
+            at = slice(piece.first, piece.first + len(firsts) - 1)
+            learn = np.repeat(trained[at], np.diff(firsts))
+            for some, counts in ((codes[learn], True), (codes[~learn], False)):
+                value, count = np.unique(some, return_counts=True)
+                tally[0].append(value)
+                tally[1].append(count * counts)
+                gathered += len(value)
+            yield _rows(len(firsts) - 1, chunk=[chunk] * (len(firsts) - 1), **{x: batch[x][at] for x in ("doc_id", "text_key", "held_out", "text")})
+            size += len(piece.data)
+            if gathered > GATHER:
+                value, count = _tally(*tally)
+                tally, gathered = ([value], [count]), 0
+            if size >= CHUNK_BYTES:
+                yield from codes_of_chunk()
+                chunk, size, gathered, tally = chunk + 1, 0, 0, ([], [])
+    if tally[0]:
+        yield from codes_of_chunk()
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for codes, counts in zip(batch["codes"], batch["numbers"], strict=True):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x.as_buffer(), np.int64)) for x in (codes, counts)], ["value", "n"])
+
+
+def _levels(code: np.ndarray, count: np.ndarray, lengths: range, shorter: Sequence[Level] = ()) -> list[Level]:
+    """The model of the given context lengths from codes and their counts."""
+    code, count = code[count > 0], count[count > 0]
+    grams = [_tally([code & ((1 << (8 * (length + 1))) - 1)], [count]) for length in lengths]
+    return build_levels([_tally([value >> 8], [n]) for value, n in grams], grams, shorter)
+
+
+def _packets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches where another chunk begins, and between a chunk's chances and its documents."""
+    for batch in batches:
+        kind = batch["part"].is_null().to_numpy(zero_copy_only=False)
+        chunk = batch["chunk"].to_numpy()
+        cuts = np.flatnonzero((chunk[1:] != chunk[:-1]) | (kind[1:] != kind[:-1])) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(chunk)], strict=True):
+            if b > a:
+                yield batch.slice(a, b - a)
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -167,22 +232,46 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), held_out.alias("held_out"))
     training = docs.filter("not held_out")
-    counted = materialize(training.select("text").mapInArrow(_count, "kind long, value long, n long")
-                          .groupBy("kind", "value").agg(F.sum("n").alias("n")))
+    vocabulary = materialize(training.select("text").mapInArrow(_count, "value long, n long")
+                             .groupBy(F.col("value").alias("word")).agg(F.sum("n").alias("n")))
     ends = training.count()
-    bytes_seen = (counted.filter("kind = 0").agg(F.sum("n")).first()[0] or 0)
-    tokens, kinds = counted.filter("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
-    levels = _learn(counted.filter("kind = 0"), max(1, -(-bytes_seen // MOST_KEPT)))
-    vocabulary = counted.filter("kind = 1").select(F.col("value").alias("word"), "n")
     frequent = max(1, -(-tokens // MOST_KEPT))
     common = vocabulary.filter(F.col("n") >= frequent).toArrow().sort_by("word")
-    model = spark.sparkContext.broadcast((levels, common["word"].to_numpy(), common["n"].to_numpy()))
+    words_sent = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy()))
+
+    chunks = materialize(docs.mapInArrow(_chunks, _CHUNKS))
+    low = chunks.filter("part = -1").select("codes", "numbers").mapInArrow(_unpacked, "value long, n long")
+    low = low.groupBy("value").agg(F.sum("n").alias("n")).filter("n > 0").toArrow()
+    shorter = spark.sparkContext.broadcast(_levels(low["value"].to_numpy(), low["n"].to_numpy(), range(SHARED)))
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, packets in groupby(_packets(batches), lambda row: row["part"]):
+            rows = list(packets)
+            codes = [np.frombuffer(row["codes"], np.int64) for row in rows]
+            code, which = np.unique(np.concatenate(codes), return_inverse=True)
+            count = np.bincount(which, np.concatenate([np.frombuffer(row["numbers"], np.int64) for row in rows]), len(code))
+            found = log_chances(code, _levels(code, count, range(SHARED, ORDER + 1), shorter.value))[which]
+            ends = np.cumsum([len(x) for x in codes])
+            yield _rows(len(rows), chunk=[row["chunk"] for row in rows], part=[row["part"] for row in rows], codes=[row["codes"] for row in rows],
+                        numbers=[x.tobytes() for x in np.split(found, ends[:-1])])
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, common, counts = model.value
+        common, counts = words_sent.value
+        chunk, codes_known, found = None, np.empty(0, np.int64), np.empty(0)
+        packets: list[tuple[bytes, bytes]] = []
         keys, known = np.full(_RECENT, -1, np.int64), np.zeros(_RECENT)
-        for batch in batches:
+        for batch in _by_chunk(batches):
+            if batch["part"][0].is_valid:
+                if batch["chunk"][0].as_py() != chunk:
+                    chunk, packets = batch["chunk"][0].as_py(), []
+                packets += zip(batch["codes"].to_pylist(), batch["numbers"].to_pylist(), strict=True)
+                continue
+            if packets:
+                codes_known, found = np.frombuffer(b"".join(x for x, _ in packets), np.int64), np.frombuffer(b"".join(x for _, x in packets))
+                order = np.argsort(codes_known)
+                codes_known, found, packets = codes_known[order], found[order], []
             for piece in W.pieces(batch["text"]):
                 words = W.words_of(piece)
                 codes, firsts = _codes(piece, words)
@@ -190,7 +279,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 each = known[slots]
                 new = np.flatnonzero(keys[slots] != codes)
                 value, which = np.unique(codes[new], return_inverse=True)
-                got = log_chances(value, levels)
+                got = found[np.searchsorted(codes_known, value)]
                 each[new] = got[which]
                 keys[slots[new]], known[slots[new]] = codes[new], each[new]
                 total = np.add.reduceat(each, firsts[:-1])
@@ -207,7 +296,9 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                      pa.ListArray.from_arrays(rare, pa.array(words.hashes[~there].view(np.int64)))],
                     ["doc_id", "text_key", "held_out", "n_tokens", "n_common", "base", "score", "rare"])
 
-    scored = materialize(docs.mapInArrow(
+    answers = chunks.filter("part >= 0").repartition("part").sortWithinPartitions("part").mapInArrow(chances, _CHUNKS)
+    together = chunks.filter("part is null").unionByName(answers).repartition("chunk")
+    scored = materialize(together.sortWithinPartitions("chunk", F.col("part").isNull()).mapInArrow(
         scores, "doc_id long, text_key long, held_out boolean, n_tokens long, n_common long, base double, score double, rare array<long>"))
     rare = scored.filter("size(rare) > 0").dropDuplicates(["text_key"]).select("text_key", F.explode("rare").alias("word"))
     rare = rare.join(vocabulary, "word").groupBy("text_key").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base"))

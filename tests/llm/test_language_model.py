@@ -47,3 +47,10 @@ def test_scores_and_word_counts(spark):
 
 def test_no_documents(spark):
     assert score(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rows = [(i, "the cat sat on the mat " * 5000) for i in range(30)] + [(99, "qzxjkv wvy")]
+    got = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(False)).collect()}
+    # After its first byte, each of the eleven others (one space and the end added) has a context of its own.
+    assert math.isclose(got[99], math.log10(0.5 / 31) + 11 * math.log10(0.5), rel_tol=1e-9)
