@@ -1,12 +1,12 @@
-"""Remove byte strings that an earlier document already has, by blockwise suffix sorting with a difference cover.
+"""Remove byte strings that an earlier document already has, by grouping hashes of strings at the places of a difference cover.
 
-Suffixes matter here up to MATCH bytes: a byte goes if it lies in a string of MATCH bytes that also starts in a document
-with a smaller id. Suffixes are dealt into buckets and sorted a bucket at a time, so no task holds more than its bucket.
+A byte goes if it lies in a string of MATCH bytes that also starts in a document with a smaller id. Strings are told apart
+by their hashes, which are dealt into buckets and grouped a bucket at a time, so no task holds more than its bucket.
 
-Sorting every suffix would move many times the size of the text. A difference cover avoids that: of every PERIOD
+Moving the hash of every string would take many times the size of the text. A difference cover avoids that: of every PERIOD
 places of a document only those in COVER are sampled, yet any two places have a common shift, below PERIOD, that takes
 both to sampled ones. So two equal strings of MATCH bytes share a sampled string of MATCH - PERIOD + 1 bytes. The first
-sort ranks the sample alone and marks what several documents share. The second takes only suffixes that reach a marked
+pass groups the sample alone and marks what several documents share. The second takes only strings that reach a marked
 place, by all MATCH bytes.
 
 A task counts a string once for all its documents before it passes it on, so a passage that millions of documents
