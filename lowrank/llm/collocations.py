@@ -26,7 +26,7 @@ from lowrank.session import materialize
 from lowrank.sources.tables import read_table
 
 #: Text that is counted together in a task before its counts are passed on.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Bits of the bitmap for each frequent hash, and the most and fewest bits that it has, as powers of two.
 BITS_EACH, MOST_BITS, FEWEST_BITS = 64, 29, 15
 #: Hashes of words and pairs are cut to so many bits, which the shuffle compresses better.
@@ -53,9 +53,9 @@ def _places(batch: pa.RecordBatch) -> Iterator[_Places]:
         starts, ends, bounds = W.runs(~breaks & (piece.data != 0x20) & (piece.data != 0x09), piece.offsets)
         owner = piece.first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         words = W.mix(W.hash_runs(piece.data, starts, ends) ^ languages[owner])
-        breaks_before = np.concatenate(([0], np.cumsum(breaks)))
+        breaks_before = np.searchsorted(np.flatnonzero(breaks), starts)
         has_next = np.zeros(len(words), bool)
-        has_next[:-1] = (breaks_before[starts[1:]] == breaks_before[ends[:-1]]) & (owner[1:] == owner[:-1])
+        has_next[:-1] = (breaks_before[1:] == breaks_before[:-1]) & (owner[1:] == owner[:-1])
         yield _Places(piece, starts, ends, owner, words, W.mix(words * np.uint64(3) + np.roll(words, -1)), has_next)
 
 
