@@ -2,16 +2,22 @@
 
 ``ProbabilisticPCA.fit`` makes one moments pass over ``inputCol`` (``array<double>`` or an ML
 vector) and runs the recurrence in a grouped task; ``transform`` adds ``outputCol = y·C`` with
-an Arrow-batched matrix product.
+an Arrow-batched matrix product.  Both are saved and loaded like Spark's own stages, alone or in a
+``Pipeline``: parameters as metadata, the model as a table with one row per feature.
 """
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasMaxIter, HasOutputCol, HasTol, Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +39,7 @@ def _as_array(df: DataFrame, col: str):
     return F.col(col) if isinstance(dtype, T.ArrayType) else vector_to_array(F.col(col))
 
 
-class ProbabilisticPCA(Estimator, _PPCAParams):
+class ProbabilisticPCA(Estimator, _PPCAParams, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self, k: int = 3, maxIter: int = 100, tol: float = 1e-4,
                  inputCol: str = "features", outputCol: str = "reduced"):
         super().__init__()
@@ -79,13 +85,44 @@ class ProbabilisticPCA(Estimator, _PPCAParams):
         return self._copyValues(model)
 
 
-class ProbabilisticPCAModel(Model, _PPCAParams):
+class _ModelWriter(MLWriter):
+    def __init__(self, model: "ProbabilisticPCAModel"):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        m, spark = self.model, self.sparkSession
+        about = {"noise_var": float(m.noise_var), "iterations": int(m.iterations), "status": m.status}
+        DefaultParamsWriter.saveMetadata(m, path, spark, extraMetadata=about)
+        features = pd.DataFrame({"feature": np.arange(len(m.mean)), "mean": m.mean, "loadings": list(m.components)})
+        spark.createDataFrame(features, "feature long, mean double, loadings array<double>").write.parquet(os.path.join(path, "features"))
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> "ProbabilisticPCAModel":
+        about = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        features = self.sparkSession.read.parquet(os.path.join(path, "features")).orderBy("feature").toPandas()
+        model = ProbabilisticPCAModel(np.stack(features["loadings"]), about["noise_var"], features["mean"].to_numpy(),
+                                      about["iterations"], about["status"])
+        model._resetUid(about["uid"])
+        DefaultParamsReader.getAndSetParams(model, about)
+        return model
+
+
+class ProbabilisticPCAModel(Model, _PPCAParams, MLReadable, MLWritable):
     def __init__(self, components: np.ndarray, noise_var: float, mean: np.ndarray,
                  iterations: int, status: str):
         super().__init__()
         self.components, self.noise_var, self.mean = components, noise_var, mean
         self.iterations, self.status = iterations, status
 
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         c = self.components
 

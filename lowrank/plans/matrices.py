@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowrank.functions.arrays import row_major_to_columns, times_columns
-from lowrank.operators.em import fit_on_moments, trace_long
+from lowrank.operators.em import fit_on_moments
 from lowrank.operators.moments import moments
 from lowrank.operators.ordering import number_rows
+from lowrank.operators.row_space import fit_short
 from lowrank.session import broadcast_if_small, materialize
 from lowrank.sources.sinks import text_lines, write_lines_per_dataset, write_ordered_lines
 from lowrank.sources.text import parse_lines, read_matrix_text, read_text_files
@@ -135,7 +136,9 @@ def reduce_text_job(spark: SparkSession, input_path: str, output: str, dim: int
 
     Writes ``<output>_C`` (D lines of ``dim`` loadings), ``<output>_reduced`` (one line per
     row, in input order) and ``<output>_quarantine`` (lines that are not rows).  Existing
-    output paths are refused.  The width is that of the first non-blank line.
+    output paths are refused.  The width is that of the first non-blank line.  A matrix with
+    fewer rows than columns is fitted from products of its rows, any other from products of its
+    columns, so the larger side can grow freely.
     """
     lines = read_text_files(spark, input_path).withColumn("dataset", F.lit("input"))
     first = (
@@ -145,32 +148,47 @@ def reduce_text_job(spark: SparkSession, input_path: str, output: str, dim: int
     )
     if first is None:
         raise ValueError(f"{input_path}: no data lines")
-    width = len(first["line"].split(","))
+    width = first["line"].count(",") + 1
     if not 1 <= dim <= width:
         raise ValueError(f"dim must be within 1..{width}, got {dim}")
     widths = spark.createDataFrame([("input", width)], "dataset string, n_features int")
     parsed = parse_lines(lines, widths)
     rows = materialize(parsed.filter(F.col("status") == "row").select("dataset", "path", "line_no", "values"))
     bad = parsed.filter(F.col("status").isin("wrong_width", "bad_field"))
-    params = spark.createDataFrame(
-        [("input", dim, max_iters, float(tol))],
-        "dataset string, target_dim int, max_iters int, tolerance double",
-    )
-    fits = materialize(fit_keyed(rows, params))
-    fit = fits.collect()
-    if not fit:
+    n_rows = rows.count()
+    if n_rows < 2:
         raise ValueError(f"{input_path}: fewer than 2 readable rows")
-    for t in trace_long(fits).orderBy("iteration").collect():
-        log.info("%d ss : %r", t["iteration"], t["noise_var"])
-    write_ordered_lines(components_text(fits), output + "_C", ["feature"], single_file=True)
-    red = text_lines(reduce_keyed(rows, fits), "reduced")
-    write_ordered_lines(red, output + "_reduced", ["path", "line_no"], single_file=single_file)
+    fit = _fit_short_text if n_rows < width else _fit_long_text
+    fits, components, reduced = fit(rows, n_rows, width, dim, max_iters, float(tol))
+    for number, noise_var in enumerate(fits.first()["trace_ss"], 1):
+        log.info("noise variance after step %d: %r", number, noise_var)
+    write_ordered_lines(components, output + "_C", ["feature"], single_file=single_file)
+    write_ordered_lines(text_lines(reduced, "reduced"), output + "_reduced", ["path", "line_no"], single_file=single_file)
     bad.select("path", "line_no", F.col("status").alias("reason"), "line").write.mode(
         "errorifexists"
     ).parquet(output + "_quarantine")
-    f = fit[0]
-    return {"n_rows": f["n_rows"], "n_features": f["n_features"], "iterations": f["iterations"],
-            "status": f["status"], "noise_var": f["noise_var"]}
+    return fits.select("n_rows", "n_features", "iterations", "status", "noise_var").first().asDict()
+
+
+def _fit_long_text(rows: DataFrame, n_rows: int, width: int, dim: int, max_iters: int, tol: float
+                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit, lines of components and reduced rows of a matrix with at least as many rows as columns."""
+    params = rows.sparkSession.createDataFrame(
+        [("input", dim, max_iters, tol)], "dataset string, target_dim int, max_iters int, tolerance double")
+    fits = materialize(fit_keyed(rows, params))
+    return fits, components_text(fits), reduce_keyed(rows, fits)
+
+
+def _fit_short_text(rows: DataFrame, n_rows: int, width: int, dim: int, max_iters: int, tol: float
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same for a matrix with fewer rows than columns."""
+    params = rows.sparkSession.createDataFrame(
+        [("input", n_rows, width, dim, max_iters, tol)],
+        "dataset string, n_rows int, n_features int, dim int, max_steps int, tolerance double")
+    numbered = number_rows(rows, ["dataset"], ["path", "line_no"])
+    found = fit_short(numbered, params)
+    reduced = numbered.select("dataset", "row_no", "path", "line_no").join(found.reduced, ["dataset", "row_no"])
+    return found.fits, text_lines(found.components, "loadings"), reduced
 
 
 # ---------------------------------------------------------------- attribute-relation datasets

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -83,6 +84,22 @@ def test_reduced_text_is_numbered_in_input_order(spark, built):
     assert len(comp) == 3 and all(len(r.loadings) == 1 for r in comp)
 
 
+def lines_in_order(folder):
+    """The numbers of all part files, taken in name order."""
+    text = "".join(part.read_text() for part in sorted(Path(folder).glob("part-*")))
+    return np.array([[float(v) for v in line.split(",")] for line in text.splitlines()])
+
+
+def test_text_job_on_more_columns_than_rows(spark, tmp_path):
+    y = np.random.default_rng(2).normal(size=(9, 50)) + 3
+    (tmp_path / "m.txt").write_text("\n".join(",".join(map(repr, r.tolist())) for r in y))
+    res = matrices.reduce_text_job(spark, str(tmp_path / "m.txt"), str(tmp_path / "out"), dim=2, max_iters=20)
+    assert (res["n_rows"], res["n_features"], res["iterations"]) == (9, 50, 20)
+    c = lines_in_order(tmp_path / "out_C")
+    assert c.shape == (50, 2)
+    assert np.allclose(lines_in_order(tmp_path / "out_reduced"), y @ c)
+
+
 def test_text_job_writes_and_refuses_existing_output(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
@@ -92,11 +109,9 @@ def test_text_job_writes_and_refuses_existing_output(spark, tmp_path):
     out = str(tmp_path / "out")
     res = matrices.reduce_text_job(spark, str(src), out, dim=2, max_iters=20)
     assert res["n_rows"] == 30 and res["n_features"] == 4
-    comps = spark.read.text(out + "_C").collect()
-    assert len(comps) == 4
-    c = np.array([[float(v) for v in r.value.split(",")] for r in comps])
-    red = [[float(v) for v in r.value.split(",")] for r in spark.read.text(out + "_reduced").collect()]
-    assert np.allclose(np.sort(np.array(red), axis=0), np.sort(y @ c, axis=0))
+    c, red = lines_in_order(out + "_C"), lines_in_order(out + "_reduced")
+    assert c.shape == (4, 2)
+    assert np.allclose(red, y @ c)
     with pytest.raises(Exception):
         matrices.reduce_text_job(spark, str(src), out, dim=2, max_iters=20)
 
