@@ -94,7 +94,7 @@ class _ModelWriter(MLWriter):
         m, spark = self.model, self.sparkSession
         about = {"noise_var": float(m.noise_var), "iterations": int(m.iterations), "status": m.status}
         DefaultParamsWriter.saveMetadata(m, path, spark, extraMetadata=about)
-        features = pd.DataFrame({"feature": np.arange(len(m.mean)), "mean": m.mean, "loadings": list(m.components)})
+        features = list(zip(range(len(m.mean)), m.mean.tolist(), m.components.tolist(), strict=True))
         spark.createDataFrame(features, "feature long, mean double, loadings array<double>").write.parquet(os.path.join(path, "features"))
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowrank.functions.arrays import sq_norm, subtract
 from lowrank.operators.labels import class_codes, encode
+from lowrank.operators.transforms import project
+from lowrank.session import broadcast_if_small, materialize
 from lowrank.sources.profiles import CURRENT_ROWS_SQL, classified_profiles, valid_profiles
 from lowrank.sources.tables import read_table
 
@@ -65,7 +68,6 @@ def class_centroids_reduced(spark: SparkSession, folder: str) -> DataFrame:
 
     One pass: the valid rows carry their label, so projection and encoding share it.
     """
-    from lowrank.operators.transforms import project
     from lowrank.plans.states import latest_states
     from lowrank.sources.tables import LAYOUT_ROWS
 
@@ -83,6 +85,31 @@ def class_centroids_reduced(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def class_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the fitted components tell the classes apart: true class against nearest class centroid.
+
+    Rows with an unlisted label or none are left out. Equal distances go to the lowest code.
+    """
+    from lowrank.plans.dense import fitted_profiles
+    from lowrank.sources.profiles import written_valid_profiles
+
+    rows = written_valid_profiles(spark, folder)
+    fits = fitted_profiles(spark, folder, rows)
+    coded = encode(rows.filter(F.col("class_list").isNotNull()), _codes(spark, folder)).filter(F.col("class_code").isNotNull())
+    reduced = materialize(project(coded, fits.select("dataset", "loadings", "dim")).select("dataset", "class_code", "reduced"))
+    means = reduced.select("dataset", "class_code", F.posexplode("reduced").alias("component", "value")).groupBy(
+        "dataset", "class_code", "component").agg(F.avg("value").alias("mean"))
+    in_order = F.array_sort(F.collect_list(F.struct("component", "mean")))
+    centres = means.groupBy("dataset", "class_code").agg(in_order["mean"].alias("centre"))
+    # One row per dataset with a centre per class: as small as the class lists.
+    centres = broadcast_if_small(centres.groupBy("dataset").agg(F.collect_list(F.struct("class_code", "centre")).alias("centres")))
+    nearest = F.array_min(F.transform(
+        "centres", lambda c: F.struct(sq_norm(subtract("reduced", c["centre"])).alias("distance"), c["class_code"].alias("code"))))
+    return reduced.join(centres, "dataset").groupBy(
+        "dataset", F.col("class_code").cast("int").alias("class_code"), nearest["code"].cast("int").alias("assigned_code")
+    ).agg(F.count("*").alias("n_rows"))
+
+
 # Reference SQL (DuckDB) for the label jobs: exact-text matches against the dataset's list.
 ENCODE_LABELS_SQL = CURRENT_ROWS_SQL + """
 SELECT c.dataset, c.profile_id, c.class_name, k.position::INTEGER AS class_code
