@@ -1,11 +1,14 @@
-"""Element-wise sums of matrices carried by rows, as native aggregates.
+"""Element-wise sums of matrices carried by rows, and of products of row vectors.
 
-The cells are exploded inside the scan's stage and summed with map-side partial
-aggregation, so each task emits one partial per output cell, not one per row.
+Every task sums its own rows first and emits one partial per output cell, not one per row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +29,30 @@ def matrix_sum(df: DataFrame, col: str, key: str | None = None) -> DataFrame:
 
 
 def outer_products(df: DataFrame, left: str, right: str, key: str | None = None) -> DataFrame:
-    """``Σ leftᵀ·right`` over rows: ``(key, i, j, value)`` with ``value = Σ left[i]·right[j]``."""
-    keys = [key] if key else []
-    return (
-        df.select(*keys, F.posexplode(left).alias("i", "_u"), right)
-        .select(*keys, "i", "_u", F.posexplode(right).alias("j", "_v"))
-        .groupBy(*keys, "i", "j")
-        .agg(F.sum(F.col("_u") * F.col("_v")).alias("value"))
-        .select(*keys, F.col("i").cast("int"), F.col("j").cast("int"), "value")
-    )
+    """``Σ leftᵀ·right`` over rows: ``(key, i, j, value)`` with ``value = Σ left[i]·right[j]``; ``key`` groups independent sums.
+
+    Each Arrow batch is one matrix product, and a task passes on one matrix for each key that it has seen.
+    """
+    if key is None:
+        return outer_products(df.withColumn("_all", F.lit("")), left, right, "_all").drop("_all")
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict = {}
+        for batch in batches:
+            keys = batch[key].dictionary_encode()
+            codes = keys.indices.to_numpy()
+            for code, name in enumerate(keys.dictionary.to_pylist()):
+                own = batch.filter(pa.array(codes == code))
+                x, y = (np.asarray(own[side].flatten()).reshape(len(own), -1) for side in (left, right))
+                totals[name] = totals.get(name, 0) + x.T @ y
+        for name, total in totals.items():
+            i, j = np.indices(total.shape, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * total.size, pa.string()), pa.array(i.ravel()), pa.array(j.ravel()), pa.array(total.ravel())],
+                [key, "i", "j", "value"])
+
+    rows = df.select(F.col(key).cast("string").alias(key), left, *({right} - {left}))
+    return rows.mapInArrow(sums, f"{key} string, i int, j int, value double").groupBy(key, "i", "j").agg(F.sum("value").alias("value"))
 
 
 def indexed_row_sum(df: DataFrame, index: str, col: str, n_rows: int, width: int) -> DataFrame:

@@ -15,9 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowrank.functions.arrays import dot, row_major_to_columns, subtract, times_columns
 from lowrank.operators import stats
 from lowrank.operators.em import FIT_DDL, components_long, fit_on_moments, trace_long
 from lowrank.operators.moments import moments, scatter_long
+from lowrank.operators.products import outer_products
 from lowrank.operators.transforms import (
     center, latent_scores as scores_op, project, reconstruction_error as error_op, standardize,
     unpivot,
@@ -319,31 +321,17 @@ def project_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _cross_sums(scored: DataFrame, left: str, right: str, names=("i", "j")) -> DataFrame:
-    """``Σ left[i]·right[j]`` per dataset, exploded inside the scan stage and summed map-side."""
-    a, b = names
-    return (
-        scored.select("dataset", F.posexplode(left).alias(a, "_u"), right)
-        .select("dataset", a, "_u", F.posexplode(right).alias(b, "_v"))
-        .groupBy("dataset", a, b)
-        .agg(F.sum(F.col("_u") * F.col("_v")).alias("value"))
-        .select("dataset", F.col(a).cast("int"), F.col(b).cast("int"), "value")
-    )
-
-
 def latent_cross_product(spark: SparkSession, folder: str) -> DataFrame:
     """``A = Σ (y − μ)ᵀ x`` per dataset, D×d."""
     scored, _ = _scored_rows(spark, folder)
-    from lowrank.functions.arrays import subtract
-
     centred = scored.withColumn("_yc", subtract("features", "means"))
-    return _cross_sums(centred, "_yc", "scores", ("feature", "component"))
+    return outer_products(centred, "_yc", "scores", "dataset").withColumnsRenamed({"i": "feature", "j": "component"})
 
 
 def latent_gram(spark: SparkSession, folder: str) -> DataFrame:
     """``XᵀX = Σ xᵀx`` per dataset, d×d, without the noise term."""
     scored, _ = _scored_rows(spark, folder)
-    return _cross_sums(scored, "scores", "scores", ("a", "b"))
+    return outer_products(scored, "scores", "scores", "dataset").withColumnsRenamed({"i": "a", "j": "b"})
 
 
 def reconstruction_term(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,8 +340,6 @@ def reconstruction_term(spark: SparkSession, folder: str) -> DataFrame:
     The scores sum to zero, so the row is centred first: the same number, without the
     rounding of ``Σx`` being multiplied by ``C′ᵀμ`` on data far from the origin.
     """
-    from lowrank.functions.arrays import dot, row_major_to_columns, subtract, times_columns
-
     rows = written_valid_profiles(spark, folder)
     scored, _ = _scored_rows(spark, folder, rows)
     new = em_step_fits(spark, folder, moments(rows.select("dataset", "features"))).select(

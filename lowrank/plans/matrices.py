@@ -114,17 +114,17 @@ def write_reduced_text(spark: SparkSession, folder: str) -> DataFrame:
     return reduced_text_rows(reduce_text_matrix(spark, folder))
 
 
-def export_text_reductions(spark: SparkSession, folder: str, output: str) -> None:
-    """Write ``<output>_C`` and ``<output>_reduced`` (one text file per dataset each) and the
-    rejected lines to ``<output>_quarantine``."""
+def export_text_reductions(spark: SparkSession, folder: str, output: str, single_file: bool = False) -> None:
+    """Write ``<output>_C`` and ``<output>_reduced`` (a folder of ordered text files per dataset, or one
+    file each) and the rejected lines to ``<output>_quarantine``."""
     from lowrank.sources.text import text_line_quarantine
 
     rows = text_rows(spark, folder)
     fits = text_fits(spark, folder, rows)
     comps = components_text(fits)
-    write_lines_per_dataset(comps, output + "_C", "feature")
+    write_lines_per_dataset(comps, output + "_C", "feature", single_file=single_file)
     red = reduced_text_rows(reduce_keyed(rows, fits))
-    write_lines_per_dataset(red, output + "_reduced", "row_no")
+    write_lines_per_dataset(red, output + "_reduced", "row_no", single_file=single_file)
     text_line_quarantine(spark, folder).write.mode("errorifexists").parquet(output + "_quarantine")
 
 
@@ -201,9 +201,8 @@ def arff_fits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     cat = catalogue(spark, folder, LAYOUT_ARFF)
     from lowrank.plans.dense import log_refusals
 
-    rows = converted_arff(spark, folder).join(F.broadcast(cat.select("dataset", "n_features")), "dataset")
-    # Every value is a feature, the class code included: D = numeric attributes + 1.
-    rows = materialize(rows.filter(F.size("values") == F.col("n_features") + 1).drop("n_features"))
+    # Every value is a feature, the class code included: D = numeric attributes + 1.  The fit refuses rows of another width.
+    rows = materialize(converted_arff(spark, folder).join(F.broadcast(cat.select("dataset")), "dataset"))
     params = cat.filter(
         (F.col("target_dim") >= 1) & (F.col("target_dim") <= F.col("n_features") + 1)
     ).select("dataset", "target_dim", "max_iters", "tolerance")

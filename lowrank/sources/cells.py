@@ -92,24 +92,18 @@ def sparse_column_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def centered_frobenius_sparse(cells: DataFrame, rows: DataFrame) -> DataFrame:
-    """``Σ over all N×D cells of (y − μⱼ)²`` without densifying.
+    """``Σ over all N×D cells of (y − μⱼ)²`` without densifying, from one aggregation of the non-zero cells.
 
-    Per column: the non-zero cells give ``Σ (y − μ)²`` and each of the ``N − nnz`` zero cells
-    gives ``μ²``; columns without cells add nothing.  Every term is non-negative.
+    With ``m`` and ``var`` the mean and variance of a column's ``nnz`` cells, these give ``nnz·(var + (m − μ)²)`` and
+    each of the ``N − nnz`` absent cells gives ``μ²``; columns without cells add nothing.  Every
+    term is non-negative.
     """
-    n = F.broadcast(rows)
-    mu = column_sums(cells).join(n, "dataset").select(
-        "dataset", "col_idx", "nnz", "n_rows", (F.col("col_sum") / F.col("n_rows")).alias("mu")
-    )
-    per_col = cells.join(mu.select("dataset", "col_idx", "mu"), ["dataset", "col_idx"]).groupBy(
-        "dataset", "col_idx"
-    ).agg(F.sum((F.col("value") - F.col("mu")) ** 2).alias("dev"))
-    total = per_col.join(mu, ["dataset", "col_idx"]).select(
-        "dataset", (F.col("dev") + (F.col("n_rows") - F.col("nnz")) * F.col("mu") ** 2).alias("t")
-    ).groupBy("dataset").agg(F.sum("t").alias("frob_sq"))
-    return rows.join(total, "dataset", "left").select(
-        "dataset", "n_rows", F.coalesce("frob_sq", F.lit(0.0)).alias("frob_sq")
-    )
+    columns = cells.groupBy("dataset", "col_idx").agg(
+        F.count("*").alias("nnz"), F.avg("value").alias("m"), F.var_pop("value").alias("var"))
+    mu = F.col("m") * F.col("nnz") / F.col("n_rows")
+    total = F.col("nnz") * (F.col("var") + (F.col("m") - mu) ** 2) + (F.col("n_rows") - F.col("nnz")) * mu ** 2
+    sums = columns.join(F.broadcast(rows), "dataset").groupBy("dataset").agg(F.sum(total).alias("frob_sq"))
+    return rows.join(sums, "dataset", "left").select("dataset", "n_rows", F.coalesce("frob_sq", F.lit(0.0)).alias("frob_sq"))
 
 
 def sparse_centered_frobenius(spark: SparkSession, folder: str) -> DataFrame:

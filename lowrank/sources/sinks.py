@@ -34,14 +34,12 @@ def write_ordered_lines(df: DataFrame, path: str, order_cols: list[str], line: s
 
 
 def write_lines_per_dataset(df: DataFrame, path: str, order_col: str, line: str = "line",
-                            key: str = "dataset") -> None:
-    """One text file per ``key`` value (folder ``<key>=<value>``), lines in ``order_col`` order."""
+                            key: str = "dataset", single_file: bool = False) -> None:
+    """One folder ``<key>=<value>`` of text files per ``key`` value, lines in ``order_col`` order.
+
+    Ranges of (key, order) are written in parallel, so a large dataset has several part files, whose name order is the
+    order of its lines.  ``single_file`` writes one file per value, through one task each.
+    """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartition(n, key)
-        .sortWithinPartitions(key, order_col)
-        .select(key, line)
-        .write.mode("errorifexists")
-        .partitionBy(key)
-        .text(path)
-    )
+    dealt = df.repartition(n, key) if single_file else df.repartitionByRange(n, key, order_col)
+    dealt.sortWithinPartitions(key, order_col).select(key, line).write.mode("errorifexists").partitionBy(key).text(path)

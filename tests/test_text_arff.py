@@ -130,6 +130,22 @@ def test_arff_schema_and_rows(spark, built):
     assert not any(p.startswith(("sparse", "dated")) for p, _ in rows)
 
 
+def test_arff_files_at_a_glance(spark, built):
+    got = {r.path.split("/")[-1]: (r.numeric_width, r.class_position, r.readable) for r in arff.arff_file_schemas(spark, built).collect()}
+    assert got["good.arff"] == (2, 2, True) and got["missing.arff"][2] and got["unlisted.arff"][2]
+    assert not got["sparse.arff"][2] and got["dated.arff"][2] is False
+    rows = arff.read_arff(spark, built)
+    assert {(p.split("/")[-1], n) for p, n in rows.selectExpr("path", "size(values)").collect()} == {
+        (name, width) for name, (width, _, readable) in got.items() if readable}
+
+
+def test_arff_lines_are_scanned_twice(spark, built):
+    rows = arff.read_arff(spark, built)
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("Scan parquet") == 2
+
+
 def test_arff_refusals_and_conversion(spark, built):
     ref = {r.path.split("/")[-1]: (r.reason, r.n_data_lines) for r in arff.arff_refusals(spark, built).collect()}
     assert ref == {"missing.arff": ("missing_value", 2), "unlisted.arff": ("unlisted_label", 2),
@@ -143,14 +159,14 @@ def test_arff_refusals_and_conversion(spark, built):
     assert counts[("YES", None)] == 1 and counts[(None, None)] == 1 and counts[("yes", 0)] == 3
 
 
-def test_exports_write_one_ordered_file_per_dataset(spark, built, tmp_path):
+@pytest.mark.parametrize("single_file", [True, False])
+def test_exports_keep_the_order_of_lines(spark, built, tmp_path, single_file):
     out = str(tmp_path / "t")
-    matrices.export_text_reductions(spark, built, out)
-    files = [f for f in os.listdir(out + "_reduced/dataset=t-3") if f.startswith("part-")]
-    lines = [ln for f in files for ln in open(os.path.join(out + "_reduced/dataset=t-3", f)).read().splitlines()]
-    assert len(files) == 1 and len(lines) == 5
+    matrices.export_text_reductions(spark, built, out, single_file)
+    parts = sorted(Path(out + "_reduced/dataset=t-3").glob("part-*"))
+    assert (len(parts) == 1) == single_file
     want = [r.line for r in matrices.write_reduced_text(spark, built).orderBy("row_no").collect()]
-    assert lines == want
+    assert "".join(p.read_text() for p in parts).splitlines() == want and len(want) == 5
     assert spark.read.parquet(out + "_quarantine").count() == 8
     num = str(tmp_path / "n")
     matrices.write_numeric_text(spark, built, num)
@@ -182,5 +198,5 @@ def test_text_job_refuses_bad_requests(spark, tmp_path):
 def test_arff_tabs_and_quoted_commas(spark):
     lines = ["@relation r", "@attribute x real", "@attribute class {'a, b', c}", "@data", "\t", "1,\t'a, b'", "\t2 , c\t", ",'c'"]
     frame = spark.createDataFrame([("d", "f", n, x) for n, x in enumerate(lines)], "dataset string, path string, line_no long, line string")
-    rows = arff.parse_arff_lines(frame)[0].orderBy("line_no").collect()
+    rows = arff.parse_arff_lines(frame).orderBy("line_no").collect()
     assert [(r["values"], r.class_label) for r in rows] == [([1.0], "a, b"), ([2.0], "c"), ([None], "c")]
