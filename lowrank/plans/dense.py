@@ -19,6 +19,7 @@ from lowrank.functions.arrays import dot, row_major_to_columns, subtract, times_
 from lowrank.operators import stats
 from lowrank.operators.em import FIT_DDL, components_long, fit_on_moments, trace_long
 from lowrank.operators.moments import moments, scatter_long
+from lowrank.operators.sparse_em import SparseState, fit_wide, pack_dense_rows
 from lowrank.operators.products import outer_products
 from lowrank.operators.transforms import (
     center, latent_scores as scores_op, project, reconstruction_error as error_op, standardize,
@@ -151,10 +152,7 @@ def fit_profiles(spark: SparkSession, folder: str, rows: DataFrame | None = None
 
 def fit_wide_dense(spark: SparkSession, rows: DataFrame, cat: DataFrame) -> DataFrame:
     """Iterative EM for wide dense datasets: column moments in one pass (no D×D matrix), then
-    one Arrow pass per step over the rows with the D×d model broadcast."""
-    from lowrank.operators.sparse_em import SparseState, fit_sparse_em_packed, pack_dense_rows
-    from lowrank.session import BROADCAST_MAX_MODEL_BYTES
-
+    passes over the written rows for each step, whatever the size of the model."""
     diag = {r["dataset"]: r for r in moments(rows.select("dataset", "features"), full=False).collect()}
     params = {r["dataset"]: r for r in cat.collect()}
     states = [
@@ -167,22 +165,27 @@ def fit_wide_dense(spark: SparkSession, rows: DataFrame, cat: DataFrame) -> Data
     ddl = FIT_DDL
     if not states:
         return spark.createDataFrame([], ddl)
-    if sum(s.n_features * (s.dim + 2) * 8 for s in states) > BROADCAST_MAX_MODEL_BYTES:
-        raise ValueError("wide dense datasets exceed the broadcast limit for their models")
     mu = spark.createDataFrame(
         [(n, j, float(v)) for n, m in diag.items() for j, v in enumerate(m["mean"])],
         "dataset string, col_idx int, mu double",
     )
     packed = pack_dense_rows(rows.filter(F.col("dataset").isin([s.dataset for s in states])))
-    states, _ = fit_sparse_em_packed(spark, None, mu, states, packed=packed)
+    states, components = fit_wide(spark, packed, mu, states)
     out = []
     for s in states:
         tr = np.asarray(s.trace, dtype=np.float64).reshape(-1, 3)
         out.append((s.dataset, s.dim, s.n_rows, s.n_features, 0, s.iterations, s.status,
                     float(s.noise_var), s.frob_sq, [float(v) for v in diag[s.dataset]["mean"]],
-                    [float(v) for v in s.components.ravel()], tr[:, 0].tolist(), tr[:, 1].tolist(),
-                    tr[:, 2].tolist()))
-    return materialize(spark.createDataFrame(out, ddl))
+                    tr[:, 0].tolist(), tr[:, 1].tolist(), tr[:, 2].tolist()))
+    fits = spark.createDataFrame(out, ddl.replace("loadings array<double>, ", ""))
+    # Columns without any non-zero cell have no loadings in the table of components.
+    every = fits.select("dataset", "dim", F.explode(F.sequence(F.lit(0), F.col("n_features") - 1)).alias("col_idx"))
+    filled = every.join(components, ["dataset", "col_idx"], "left").withColumn(
+        "comp", F.coalesce("comp", F.array_repeat(F.lit(0.0), F.col("dim"))))
+    loadings = filled.groupBy("dataset").agg(
+        F.flatten(F.array_sort(F.collect_list(F.struct("col_idx", "comp")))["comp"]).alias("loadings"))
+    names = [field.split()[0] for field in ddl.split(", ")]
+    return materialize(fits.join(loadings, "dataset").select(*names))
 
 
 def fitted_profiles(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
@@ -196,15 +199,15 @@ FIT_SUMMARY = ["dataset", "n_rows", "n_features", "dim", "iterations", "status",
 
 
 def fit_profiles_models(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_profiles(spark, folder).select(*FIT_SUMMARY)
+    return fitted_profiles(spark, folder).select(*FIT_SUMMARY)
 
 
 def profile_components(spark: SparkSession, folder: str) -> DataFrame:
-    return components_long(fit_profiles(spark, folder))
+    return components_long(fitted_profiles(spark, folder))
 
 
 def fit_trace_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return trace_long(fit_profiles(spark, folder))
+    return trace_long(fitted_profiles(spark, folder))
 
 
 def reduce_profiles(spark: SparkSession, folder: str, fits: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ has finished runs no further steps.
 
 from __future__ import annotations
 
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,7 +50,9 @@ def resume_profile_fits(spark: SparkSession, folder: str, state_dir: str,
     usable state in ``model_states``, else from the seeded start.  ``max_rounds`` stops the
     run early (as an interruption would); calling again continues it.
     """
-    mom_path = os.path.join(state_dir, "moments")
+    # A folder without its end mark was left by an interrupted run; the next number is free or complete.
+    mom_path = next(path for number in itertools.count() if (path := os.path.join(state_dir, f"moments-{number}"))
+                    and path_exists(spark, os.path.join(path, "_SUCCESS")) == path_exists(spark, path))
     if not path_exists(spark, mom_path):
         dense.profile_moments(spark, folder).write.parquet(mom_path)
     mom = spark.read.parquet(mom_path)

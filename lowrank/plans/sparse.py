@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lowrank.operators.em import FIT_DDL, components_long, fit_on_moments, trace_long
 from lowrank.operators.moments import moments
-from lowrank.operators.sparse_em import SparseState, fit_sparse_em, fit_sparse_em_packed
-from lowrank.session import BROADCAST_MAX_MODEL_BYTES, materialize
+from lowrank.operators.sparse_em import SparseState, fit_wide, pack_rows
+from lowrank.session import materialize
 from lowrank.sources.cells import (
     cells_to_dense_rows, centered_frobenius_sparse, clean_cells, column_sums, matrix_rows,
     row_counts, tagged_entries,
@@ -73,7 +73,7 @@ def _compute_sparse_fits(spark: SparkSession, folder: str):
         dense = cells_to_dense_rows(spark, folder, DENSE_MAX_WIDTH).filter(F.col("dataset").isin(names))
         mom = moments(dense.select("dataset", "features"))
         cat = F.broadcast(catalogue(spark, folder, LAYOUT_CELLS))
-        runs = mom.filter(F.col("n") >= 2).join(cat, "dataset").select(
+        runs = mom.join(cat, "dataset").select(
             "dataset", F.col("target_dim").alias("dim"), "n", "mean", "scatter",
             F.col("max_iters").alias("max_steps"), "tolerance",
         )
@@ -96,17 +96,14 @@ def _compute_sparse_fits(spark: SparkSession, folder: str):
                 max_steps=int(p["max_iters"]), tol=float(p["tolerance"]),
                 frob_sq=float(facts[p["dataset"]]["frob_sq"]), noise_var=0.0,
             )
-            for p in wide if p["dataset"] in facts and facts[p["dataset"]]["n_rows"] >= 2
+            for p in wide if p["dataset"] in facts
         ]
         if states:
             mu = column_sums(cells).join(F.broadcast(rows), "dataset").select(
                 "dataset", "col_idx", (F.col("col_sum") / F.col("n_rows")).alias("mu")
             )
             mu = materialize(mu.filter(F.col("dataset").isin([s.dataset for s in states])))
-            wide_cells = cells.filter(F.col("dataset").isin(names))
-            model_bytes = sum(s.n_features * (s.dim + 2) * 8 for s in states)
-            fit = fit_sparse_em_packed if model_bytes <= BROADCAST_MAX_MODEL_BYTES else fit_sparse_em
-            states, c = fit(spark, wide_cells, mu, states)
+            states, c = fit_wide(spark, pack_rows(cells.filter(F.col("dataset").isin(names))), mu, states)
             summaries.append(spark.createDataFrame(
                 [(s.dataset, s.n_rows, s.n_features, s.dim, s.iterations, s.status, float(s.noise_var),
                   s.frob_sq) for s in states],

@@ -24,6 +24,7 @@ def test_publish_writes_all_outputs_and_refuses_existing(spark, sf0001):
 
 def test_interrupted_fit_resumes_to_the_same_result(spark, sf0001):
     state = tempfile.mkdtemp(prefix="lowrank-resume-")
+    os.makedirs(os.path.join(state, "moments-0"))  # as a run leaves it that is stopped while writing
     resume_profile_fits(spark, sf0001, state, steps_per_save=20, max_rounds=2)
     part = {r.dataset: r for r in spark.read.parquet(os.path.join(state, "states")).collect()}
     assert part and all(r.iteration <= 100 for r in part.values())

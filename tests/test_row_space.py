@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from lowrank.operators import row_space
 from lowrank.operators.em import run_em_scatter, seeded_start
+from lowrank.plans.dense import fit_wide_dense
 
 
 @pytest.mark.parametrize("steps, block", [(40, 1 << 20), (3, 64), (0, 100)])
@@ -32,3 +33,16 @@ def test_equal_to_the_dense_fit(spark, monkeypatch, steps, block):
         assert np.allclose([x for _, x in components], fit.components, rtol=1e-7, atol=1e-9)
         reduced = [r.reduced for r in got.reduced.filter(f"dataset = '{name}'").orderBy("row_no").collect()]
         assert np.allclose(reduced, matrix @ fit.components, rtol=1e-8)
+
+
+@pytest.mark.parametrize("model_bytes", [1 << 28, 0])
+def test_wide_fits_with_and_without_a_broadcast_model(spark, monkeypatch, model_bytes):
+    monkeypatch.setattr("lowrank.operators.sparse_em.BROADCAST_MAX_MODEL_BYTES", model_bytes)
+    matrix = np.random.default_rng(6).normal(size=(30, 12)) * np.arange(12)
+    rows = spark.createDataFrame([("a", i, r.tolist()) for i, r in enumerate(matrix)], "dataset string, profile_id long, features array<double>")
+    params = spark.createDataFrame([("a", 2, 6, 1e-4)], "dataset string, target_dim int, max_iters int, tolerance double")
+    (row,) = fit_wide_dense(spark, rows, params).collect()
+    centred = matrix - matrix.mean(axis=0)
+    fit = run_em_scatter(30, centred.T @ centred, *seeded_start(12, 2), 6, 1e-4)
+    assert (row.iterations, row.status) == (6, "cap") and np.isclose(row.noise_var, fit.noise_var)
+    assert np.allclose(row.loadings, fit.components.ravel(), atol=1e-9)
