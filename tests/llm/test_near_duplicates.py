@@ -1,3 +1,4 @@
+import random
 import re
 
 import corpus_pipeline
@@ -63,3 +64,23 @@ def test_similarity_sets_the_limit(spark):
     assert near_duplicates(docs).filter("kept").count() == 600
     assert near_duplicates(docs, 0.8).filter("kept").count() <= 302
     assert corpus_pipeline.one_of_each(spark, docs, "").count() <= 302
+
+
+@pytest.mark.parametrize("size", [650, 6000])
+def test_copies_inside_a_large_family(spark, size):
+    """Texts of one template, too different to be linked, among which some have a copy."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(300)]
+
+    def changed(words, times, name):
+        words = list(words)
+        for n, place in enumerate(rng.sample(range(len(words)), times)):
+            words[place] = f"{name}x{n}"
+        return words
+
+    texts = [changed(template, 4, f"a{i}") for i in range(size)]
+    copies = {size + i: i for i in range(0, 300)}
+    texts += [changed(texts[i], 3, f"b{i}") for i in copies.values()]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert sum(got[a] == got[b] for a, b in copies.items()) == len(copies)
