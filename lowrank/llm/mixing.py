@@ -58,12 +58,12 @@ def _shares(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, floa
 
 
 def mix(docs: DataFrame, domain: Column, share: float = 1.0, epochs: int = EPOCHS,
-        weights: Mapping[str, float] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """Add `copies` to `docs` (doc_id, text, lang, source): how often the mix reads each document.
+        weights: Mapping[str, float] = WEIGHTS, seed: int = SEED, out: str = "copies") -> DataFrame:
+    """Add `out` to `docs` (doc_id, text, lang, source): how often the mix reads each document.
 
     The budget is `share` of all tokens (words). A null language or source is a node named `unknown`. Nodes of
     weight 0 give nothing. Documents without words have no tokens: they follow whole epochs and prefixes
-    like any other. Equal ids in one leaf stand or fall together. All columns of `docs` stay.
+    like any other. Equal ids in one leaf stand or fall together. All columns of `docs` stay, except one named `out`, which is replaced.
     """
     paths = {"_domain": F.coalesce(domain, F.lit("unknown")), "_lang": F.coalesce("lang", F.lit("unknown")),
              "_source": F.coalesce("source", F.lit("unknown"))}
@@ -91,8 +91,9 @@ def mix(docs: DataFrame, domain: Column, share: float = 1.0, epochs: int = EPOCH
 
     # A prefix takes the places before its cut. Without a cut the next epoch is not begun.
     taken = F.when(place < F.col("cut"), 1).otherwise(0)
-    rows = docs.withColumns(paths).join(plan, levels, "left")
-    return rows.select(*[docs[c] for c in docs.columns], F.coalesce(F.col("whole") + taken, F.lit(0)).cast("int").alias("copies"))
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != out]).alias("_row")
+    rows = docs.select(own, "doc_id", *[c.alias(n) for n, c in paths.items()]).join(plan, levels, "left")
+    return rows.select("_row.*", F.coalesce(F.col("whole") + taken, F.lit(0)).cast("int").alias(out))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

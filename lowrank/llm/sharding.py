@@ -42,13 +42,14 @@ def into_shards(docs: DataFrame, shards: int = SHARDS, keep: list[str] | None =
     """Deal all `docs` (doc_id, text) into `shards` shards of near-equal size.
 
     Adds size (UTF-8 bytes of the text plus 8; a null has none), text_crc32, shard and slot (0, 1, ... in a
-    shard) to the columns `keep`, by default doc_id alone. Shards differ by about one document at most. With
-    fewer documents than shards, some shards stay empty.
+    shard) to the columns `keep`, by default doc_id alone; columns that have these names already, as in a corpus dealt before, are
+    replaced. Shards differ by about one document at most. With fewer documents than shards, some shards stay empty. Equal texts lie
+    side by side, and a group of them is cut where a shard is full.
     """
     text = F.coalesce("text", F.lit(""))
     key = F.shiftleft(F.shiftright(F.xxhash64(text), 24), 24).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 40))
     own = {"_key": key, "_size": F.octet_length(text).cast("long") + 8, "_crc": F.crc32(text)}
-    keep = ["doc_id"] if keep is None else keep
+    keep = ["doc_id"] if keep is None else [c for c in keep if c not in ("size", "text_crc32", "shard", "slot")]
     slim = materialize(docs.select(*[c.alias(n) for n, c in own.items()]))
     total = slim.agg(F.sum("_size")).first()[0] or 1
 

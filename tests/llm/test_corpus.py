@@ -81,6 +81,19 @@ def test_epochs_and_empty_mix(spark):
     assert mix_totals(spark, []) == {}
 
 
+def test_columns_of_the_same_names(spark):
+    rows = [(i, f"text {i}", "en", "web", 7, 8, 9, "x", "y") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, whole int, cut int, copies int, size string, shard string")
+    mixed = mixing.mix(docs, mixing.domain_of_source(), epochs=1)
+    assert sorted(mixed.columns) == sorted(docs.columns)
+    assert {(r.whole, r.cut, r.copies, r["size"]) for r in mixed.collect()} == {(7, 8, 1, "x")}
+    once = sharding.into_shards(docs, keep=docs.columns)
+    again = sharding.into_shards(once, keep=once.columns)
+    assert sorted(again.columns) == sorted(once.columns) == sorted({*docs.columns, "text_crc32", "slot"})
+    assert {r.doc_id: r.shard for r in again.collect()} == {r.doc_id: r.shard for r in once.collect()}
+    assert corpus_pipeline.mixed(spark, docs, "").columns == docs.columns
+
+
 def test_items_are_found_in_any_case_and_setting(spark):
     item = " ".join(f"word{i}" for i in range(40))
     near = item.replace("word39", "other")
