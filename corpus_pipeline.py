@@ -46,8 +46,8 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn towards the target weights of domains, languages and sources."""
-    chosen = mixing.mix(docs, mixing.domain_of_source(), share=MIX_SHARE, epochs=1)
-    return chosen.filter("copies > 0").drop("copies")
+    chosen = mixing.mix(docs, mixing.domain_of_source(), share=MIX_SHARE, epochs=1, out="_copies")
+    return chosen.filter("_copies > 0").drop("_copies")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
