@@ -17,7 +17,7 @@ task; all others are looked up with a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -35,9 +35,11 @@ ORDER = 6
 MOST_KEPT = 1 << 20
 END = 10
 #: Contexts shorter than SHARED bytes are known to every part of the model.
-SHARED, PARTS = 4, 1024
-#: Text in a chunk, and codes gathered before equal ones are added up.
-CHUNK_BYTES, GATHER = 32 << 20, 4_000_000
+SHARED = 4
+#: The fewest parts of the model, and the training words that each stands for in a large corpus.
+LEAST_PARTS, PART_WORDS = 1024, 1_000_000
+#: Text in a chunk, whose codes are sorted in memory.
+CHUNK_BYTES = 8 << 20
 _LOW = (1 << 8 * SHARED) - 1
 _RECENT = 1 << 20
 
@@ -142,7 +144,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(count)], ["value", "n"])
 
 
-_CHUNKS = "chunk long, part int, codes binary, numbers binary, doc_id long, text_key long, held_out boolean, text string"
+def _pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """8-byte numbers, compressed; of ascending ones, the differences. Bytes of equal weight stand together, most of them zero."""
+    values = np.diff(values, prepend=0) if ascending else values
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int, ascending: bool = False) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8)
+    values = np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+    return np.cumsum(values) if ascending else values
+
+
+#: Rows of a chunk: its packets of codes, with their number and what is known of each, and its documents, which have no part.
+_CHUNKS = "chunk long, part int, size long, codes binary, numbers binary, doc_id long, text_key long, held_out boolean, text string"
 
 
 def _rows(count: int, **columns: pa.Array | list) -> pa.RecordBatch:
@@ -154,49 +169,59 @@ def _rows(count: int, **columns: pa.Array | list) -> pa.RecordBatch:
          columns[x] if x in columns else pa.nulls(count, kinds.get(x, pa.int64())) for x in names], names)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents with their chunk, and each chunk's different codes by part with their counts in training texts."""
-    def codes_of_chunk() -> Iterator[pa.RecordBatch]:
-        code, count = _tally(*tally)
-        low, which = np.unique(code & _LOW, return_inverse=True)
-        part = (W.mix((code >> 8) & _LOW) % np.uint64(PARTS)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        code, seen, part = code[order], count[order], part[order]
-        edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
-        spans = list(zip(edges[:-1], edges[1:], strict=True))
-        yield _rows(len(spans) + 1, chunk=[chunk] * (len(spans) + 1), part=[-1, *(int(part[a]) for a, _ in spans)],
-                    codes=[low.tobytes(), *(code[a:b].tobytes() for a, b in spans)],
-                    numbers=[np.bincount(which, count, len(low)).astype(np.int64).tobytes(), *(seen[a:b].tobytes() for a, b in spans)])
-
-    chunk, size, gathered = TaskContext.get().partitionId() << 32, 0, 0
-    tally: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
-    for batch in batches:
-        trained = ~batch["held_out"].fill_null(True).to_numpy(zero_copy_only=False)
-        for piece in W.pieces(batch["text"], 1 << 20):
-            codes, firsts = _codes(piece, W.words_of(piece))
-            at = slice(piece.first, piece.first + len(firsts) - 1)
-            learn = np.repeat(trained[at], np.diff(firsts))
-            for some, counts in ((codes[learn], True), (codes[~learn], False)):
-                value, count = np.unique(some, return_counts=True)
-                tally[0].append(value)
-                tally[1].append(count * counts)
-                gathered += len(value)
-            yield _rows(len(firsts) - 1, chunk=[chunk] * (len(firsts) - 1), **{x: batch[x][at] for x in ("doc_id", "text_key", "held_out", "text")})
-            size += len(piece.data)
-            if gathered > GATHER:
-                value, count = _tally(*tally)
-                tally, gathered = ([value], [count]), 0
-            if size >= CHUNK_BYTES:
-                yield from codes_of_chunk()
-                chunk, size, gathered, tally = chunk + 1, 0, 0, ([], [])
-    if tally[0]:
-        yield from codes_of_chunk()
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys below 2^32 and the sum of each one's counts, which stay below 2^31."""
+    both = np.sort(keys << 31 | counts)
+    keys = both >> 31
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(both & ((1 << 31) - 1), first) if len(first) else first
+
+
+def _packets_of(chunk: int, marked: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The different codes of a chunk by part, with their counts in training texts, and in part -1 the codes of SHARED bytes.
+
+    `marked` has a code for each byte of the chunk, times two, plus one in training texts. It is sorted in place.
+    """
+    marked.sort()
+    first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+    code = marked[first] >> 1
+    count = np.add.reduceat(marked & 1, first) if len(first) else first
+    low = _sums(code[count > 0] & _LOW, count[count > 0])
+    part = (W.mix((code >> 8) & _LOW) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
+    order = np.argsort(part, kind="stable")
+    code, count, part = code[order], count[order], part[order]
+    edges = [*np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1)).tolist(), len(part)]
+    spans = list(zip(edges[:-1], edges[1:], strict=True))
+    packets = [(-1, *low), *((int(part[a]), code[a:b], count[a:b]) for a, b in spans)]
+    return _rows(len(packets), chunk=[chunk] * len(packets), part=[x[0] for x in packets], size=[len(x[1]) for x in packets],
+                 codes=[_pack(x[1], ascending=True) for x in packets], numbers=[_pack(x[2]) for x in packets])
+
+
+def _chunks(parts: int) -> Callable:
+    """The documents with their chunk, and the codes of each chunk."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, gathered = TaskContext.get().partitionId() << 32, []
+        for batch in batches:
+            trained = ~batch["held_out"].fill_null(True).to_numpy(zero_copy_only=False)
+            for piece in W.pieces(batch["text"], 1 << 20):
+                codes, firsts = _codes(piece, W.words_of(piece))
+                at = slice(piece.first, piece.first + len(firsts) - 1)
+                gathered.append(codes << 1 | np.repeat(trained[at], np.diff(firsts)))
+                yield _rows(len(firsts) - 1, chunk=[chunk] * (len(firsts) - 1), **{x: batch[x][at] for x in ("doc_id", "text_key", "held_out", "text")})
+                if sum(map(len, gathered)) >= CHUNK_BYTES:
+                    marked, gathered = np.concatenate(gathered), []
+                    yield _packets_of(chunk, marked, parts)
+                    chunk += 1
+        if gathered:
+            yield _packets_of(chunk, np.concatenate(gathered), parts)
+    return run
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for codes, counts in zip(batch["codes"], batch["numbers"], strict=True):
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x.as_buffer(), np.int64)) for x in (codes, counts)], ["value", "n"])
+        for row in batch.to_pylist():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_unpack(row["codes"], row["size"], ascending=True)), pa.array(_unpack(row["numbers"], row["size"]))], ["value", "n"])
 
 
 def _levels(code: np.ndarray, count: np.ndarray, lengths: range, shorter: Sequence[Level] = ()) -> list[Level]:
@@ -241,35 +266,37 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     common = vocabulary.filter(F.col("n") >= frequent).toArrow().sort_by("word")
     words_sent = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy()))
 
-    chunks = materialize(docs.mapInArrow(_chunks, _CHUNKS))
-    low = chunks.filter("part = -1").select("codes", "numbers").mapInArrow(_unpacked, "value long, n long")
+    parts = max(LEAST_PARTS, tokens // PART_WORDS)
+    chunks = materialize(docs.mapInArrow(_chunks(parts), _CHUNKS))
+    low = chunks.filter("part = -1").select("size", "codes", "numbers").mapInArrow(_unpacked, "value long, n long")
     low = low.groupBy("value").agg(F.sum("n").alias("n")).filter("n > 0").toArrow()
     shorter = spark.sparkContext.broadcast(_levels(low["value"].to_numpy(), low["n"].to_numpy(), range(SHARED)))
 
     def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, packets in groupby(_packets(batches), lambda row: row["part"]):
             rows = list(packets)
-            codes = [np.frombuffer(row["codes"], np.int64) for row in rows]
+            codes = [_unpack(row["codes"], row["size"], ascending=True) for row in rows]
             code, which = np.unique(np.concatenate(codes), return_inverse=True)
-            count = np.bincount(which, np.concatenate([np.frombuffer(row["numbers"], np.int64) for row in rows]), len(code))
+            count = np.bincount(which, np.concatenate([_unpack(row["numbers"], row["size"]) for row in rows]), len(code))
             found = log_chances(code, _levels(code, count, range(SHARED, ORDER + 1), shorter.value))[which]
             ends = np.cumsum([len(x) for x in codes])
-            yield _rows(len(rows), chunk=[row["chunk"] for row in rows], part=[row["part"] for row in rows], codes=[row["codes"] for row in rows],
-                        numbers=[x.tobytes() for x in np.split(found, ends[:-1])])
+            yield _rows(len(rows), chunk=[row["chunk"] for row in rows], part=[row["part"] for row in rows],
+                        size=[row["size"] for row in rows], codes=[row["codes"] for row in rows],
+                        numbers=[_pack(x) for x in np.split(found, ends[:-1])])
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = words_sent.value
         chunk, codes_known, found = None, np.empty(0, np.int64), np.empty(0)
-        packets: list[tuple[bytes, bytes]] = []
+        packets: list[tuple[np.ndarray, np.ndarray]] = []
         keys, known = np.full(_RECENT, -1, np.int64), np.zeros(_RECENT)
         for batch in _by_chunk(batches):
             if batch["part"][0].is_valid:
                 if batch["chunk"][0].as_py() != chunk:
                     chunk, packets = batch["chunk"][0].as_py(), []
-                packets += zip(batch["codes"].to_pylist(), batch["numbers"].to_pylist(), strict=True)
+                packets += [(_unpack(x["codes"], x["size"], ascending=True), _unpack(x["numbers"], x["size"]).view(float)) for x in batch.to_pylist()]
                 continue
             if packets:
-                codes_known, found = np.frombuffer(b"".join(x for x, _ in packets), np.int64), np.frombuffer(b"".join(x for _, x in packets))
+                codes_known, found = (np.concatenate(x) for x in zip(*packets, strict=True))
                 order = np.argsort(codes_known)
                 codes_known, found, packets = codes_known[order], found[order], []
             for piece in W.pieces(batch["text"]):

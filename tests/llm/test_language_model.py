@@ -54,3 +54,43 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     got = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(False)).collect()}
     # After its first byte, each of the eleven others (one space and the end added) has a context of its own.
     assert math.isclose(got[99], math.log10(0.5 / 31) + 11 * math.log10(0.5), rel_tol=1e-9)
+
+
+def plain_score(text, training, order=6):
+    """The model's score of one text, from a dictionary of all contexts."""
+    def stream(t):
+        return b"\n" * order + b"".join(w.lower() + b" " for w in re.findall(rb"[^\x20\x09-\x0D]+", t.encode())) + b"\n"
+
+    seen = {}
+    for t in training:
+        data = stream(t)
+        for i in range(order, len(data)):
+            for length in range(order + 1):
+                seen.setdefault(data[i - length : i], Counter())[data[i]] += 1
+    data, total = stream(text), 0.0
+    for i in range(order, len(data)):
+        ruled_out = set()
+        for length in range(order, -1, -1):
+            counts = seen.get(data[i - length : i])
+            if counts is None:
+                continue
+            left = {b: n for b, n in counts.items() if b not in ruled_out}
+            whole = sum(left.values())
+            if data[i] in left:
+                total += math.log10((left[data[i]] - 0.5) / whole)
+                break
+            if whole:
+                total += math.log10(len(left) / 2 / whole)
+            ruled_out |= set(counts)
+        else:
+            total -= math.log10(256 - len(ruled_out))
+    return total
+
+
+def test_equal_to_a_plain_model(spark, monkeypatch):
+    texts = ["the cat sat on the mat", "The catalogue of thematic mats", "no cat, no mat: nothing matters", "zyx é cat", "", "thematic cat"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr("lowrank.llm.language_model.CHUNK_BYTES", 40)
+    got = {r.doc_id: r.score for r in score(docs, F.col("doc_id") % 5 == 3).collect()}
+    training = [t for i, t in enumerate(texts) if i % 5 != 3]
+    assert all(math.isclose(got[i], plain_score(t, training), rel_tol=1e-9) for i, t in enumerate(texts))
