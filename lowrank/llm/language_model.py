@@ -37,11 +37,13 @@ END = 10
 #: Contexts shorter than SHARED bytes are known to every part of the model.
 SHARED = 4
 #: The fewest parts of the model, and the training words that each stands for in a large corpus.
-LEAST_PARTS, PART_WORDS = 1024, 1_000_000
+LEAST_PARTS, PART_WORDS = 256, 1_000_000
 #: Text in a chunk, whose codes are sorted in memory.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
 _LOW = (1 << 8 * SHARED) - 1
 _RECENT = 1 << 20
+#: Bits of a code beside the SHARED bytes.
+_REST = 8 * (ORDER + 1 - SHARED)
 
 
 class Level(NamedTuple):
@@ -144,16 +146,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(count)], ["value", "n"])
 
 
-def _pack(values: np.ndarray, ascending: bool = False) -> bytes:
-    """8-byte numbers, compressed; of ascending ones, the differences. Bytes of equal weight stand together, most of them zero."""
-    values = np.diff(values, prepend=0) if ascending else values
+def _turned(codes: np.ndarray) -> np.ndarray:
+    """Codes with the SHARED bytes in front, by which parts are dealt, so that a part's codes lie close together."""
+    return (codes >> 8 & _LOW) << _REST | codes >> 8 * (SHARED + 1) << 8 | codes & 255
+
+
+def _turned_back(turned: np.ndarray) -> np.ndarray:
+    return (turned >> 8 & (1 << _REST - 8) - 1) << 8 * (SHARED + 1) | turned >> _REST << 8 | turned & 255
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed. Bytes of equal weight stand together, most of them zero."""
     return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, count: int, ascending: bool = False) -> np.ndarray:
+def _unpack(packed: bytes, count: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8)
-    values = np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
-    return np.cumsum(values) if ascending else values
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _pack_codes(ascending: np.ndarray) -> bytes:
+    return _pack(np.diff(ascending, prepend=0))
+
+
+def _unpack_codes(packed: bytes, count: int) -> np.ndarray:
+    return np.cumsum(_unpack(packed, count))
 
 
 #: Rows of a chunk: its packets of codes, with their number and what is known of each, and its documents, which have no part.
@@ -180,21 +197,21 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _packets_of(chunk: int, marked: np.ndarray, parts: int) -> pa.RecordBatch:
     """The different codes of a chunk by part, with their counts in training texts, and in part -1 the codes of SHARED bytes.
 
-    `marked` has a code for each byte of the chunk, times two, plus one in training texts. It is sorted in place.
+    `marked` has a turned code for each byte of the chunk, times two, plus one in training texts. It is sorted in place.
     """
     marked.sort()
     first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
     code = marked[first] >> 1
     count = np.add.reduceat(marked & 1, first) if len(first) else first
-    low = _sums(code[count > 0] & _LOW, count[count > 0])
-    part = (W.mix((code >> 8) & _LOW) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
+    low = _sums(_turned_back(code[count > 0]) & _LOW, count[count > 0])
+    part = (W.mix(code >> _REST) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
     order = np.argsort(part, kind="stable")
     code, count, part = code[order], count[order], part[order]
     edges = [*np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1)).tolist(), len(part)]
     spans = list(zip(edges[:-1], edges[1:], strict=True))
     packets = [(-1, *low), *((int(part[a]), code[a:b], count[a:b]) for a, b in spans)]
     return _rows(len(packets), chunk=[chunk] * len(packets), part=[x[0] for x in packets], size=[len(x[1]) for x in packets],
-                 codes=[_pack(x[1], ascending=True) for x in packets], numbers=[_pack(x[2]) for x in packets])
+                 codes=[_pack_codes(x[1]) for x in packets], numbers=[_pack(x[2]) for x in packets])
 
 
 def _chunks(parts: int) -> Callable:
@@ -206,7 +223,7 @@ def _chunks(parts: int) -> Callable:
             for piece in W.pieces(batch["text"], 1 << 20):
                 codes, firsts = _codes(piece, W.words_of(piece))
                 at = slice(piece.first, piece.first + len(firsts) - 1)
-                gathered.append(codes << 1 | np.repeat(trained[at], np.diff(firsts)))
+                gathered.append(_turned(codes) << 1 | np.repeat(trained[at], np.diff(firsts)))
                 yield _rows(len(firsts) - 1, chunk=[chunk] * (len(firsts) - 1), **{x: batch[x][at] for x in ("doc_id", "text_key", "held_out", "text")})
                 if sum(map(len, gathered)) >= CHUNK_BYTES:
                     marked, gathered = np.concatenate(gathered), []
@@ -221,7 +238,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_unpack(row["codes"], row["size"], ascending=True)), pa.array(_unpack(row["numbers"], row["size"]))], ["value", "n"])
+                [pa.array(_unpack_codes(row["codes"], row["size"])), pa.array(_unpack(row["numbers"], row["size"]))], ["value", "n"])
 
 
 def _levels(code: np.ndarray, count: np.ndarray, lengths: range, shorter: Sequence[Level] = ()) -> list[Level]:
@@ -275,14 +292,14 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, packets in groupby(_packets(batches), lambda row: row["part"]):
             rows = list(packets)
-            codes = [_unpack(row["codes"], row["size"], ascending=True) for row in rows]
+            codes = [_turned_back(_unpack_codes(row["codes"], row["size"])) for row in rows]
             code, which = np.unique(np.concatenate(codes), return_inverse=True)
             count = np.bincount(which, np.concatenate([_unpack(row["numbers"], row["size"]) for row in rows]), len(code))
             found = log_chances(code, _levels(code, count, range(SHARED, ORDER + 1), shorter.value))[which]
             ends = np.cumsum([len(x) for x in codes])
             yield _rows(len(rows), chunk=[row["chunk"] for row in rows], part=[row["part"] for row in rows],
                         size=[row["size"] for row in rows], codes=[row["codes"] for row in rows],
-                        numbers=[_pack(x) for x in np.split(found, ends[:-1])])
+                        numbers=[pa.compress(x.tobytes(), "zstd", asbytes=True) for x in np.split(found, ends[:-1])])
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = words_sent.value
@@ -293,7 +310,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             if batch["part"][0].is_valid:
                 if batch["chunk"][0].as_py() != chunk:
                     chunk, packets = batch["chunk"][0].as_py(), []
-                packets += [(_unpack(x["codes"], x["size"], ascending=True), _unpack(x["numbers"], x["size"]).view(float)) for x in batch.to_pylist()]
+                packets += [(_turned_back(_unpack_codes(x["codes"], x["size"])), np.frombuffer(pa.decompress(x["numbers"], 8 * x["size"], "zstd")))
+                            for x in batch.to_pylist()]
                 continue
             if packets:
                 codes_known, found = (np.concatenate(x) for x in zip(*packets, strict=True))
