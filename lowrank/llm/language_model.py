@@ -173,17 +173,27 @@ def _unpack_codes(packed: bytes, count: int) -> np.ndarray:
     return np.cumsum(_unpack(packed, count))
 
 
-#: Rows of a chunk: its packets of codes, with their number and what is known of each, and its documents, which have no part.
-_CHUNKS = "chunk long, part int, size long, codes binary, numbers binary, doc_id long, text_key long, held_out boolean, text string"
+#: Rows of a chunk: its packets of codes, with their number and what is known of each, and its packed documents, which have no part.
+_CHUNKS = "chunk long, part int, size long, codes binary, numbers binary, documents binary"
 
 
-def _rows(count: int, **columns: pa.Array | list) -> pa.RecordBatch:
+def _rows(count: int, **columns: list) -> pa.RecordBatch:
     """Rows of a table of chunks; columns that are not given are null."""
-    kinds = {"part": pa.int32(), "codes": pa.binary(), "numbers": pa.binary(), "held_out": pa.bool_(), "text": pa.string()}
-    names = [x.split()[0] for x in _CHUNKS.split(", ")]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[x], kinds.get(x, pa.int64())) if isinstance(columns.get(x), list) else
-         columns[x] if x in columns else pa.nulls(count, kinds.get(x, pa.int64())) for x in names], names)
+    kinds = {"chunk": pa.int64(), "part": pa.int32(), "size": pa.int64(), "codes": pa.binary(), "numbers": pa.binary(), "documents": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array(columns.get(x, [None] * count), kind) for x, kind in kinds.items()], list(kinds))
+
+
+def _pack_documents(docs: pa.RecordBatch) -> bytes:
+    """Some documents as a compressed Arrow stream. Whole texts are written once and moved once, so their size counts."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+    with pa.ipc.new_stream(sink, docs.schema, options=options) as stream:
+        stream.write_batch(docs)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack_documents(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
 
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,15 +204,26 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(both & ((1 << 31) - 1), first) if len(first) else first
 
 
-def _packets_of(chunk: int, marked: np.ndarray, parts: int) -> pa.RecordBatch:
-    """The different codes of a chunk by part, with their counts in training texts, and in part -1 the codes of SHARED bytes.
+def _different(marked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Different codes in ascending order with their counts in training texts, for a million bytes at a time.
 
-    `marked` has a turned code for each byte of the chunk, times two, plus one in training texts. It is sorted in place.
+    `marked` has a code for each byte, times two, plus one in training texts. It is sorted in place.
     """
-    marked.sort()
-    first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
-    code = marked[first] >> 1
-    count = np.add.reduceat(marked & 1, first) if len(first) else first
+    for at in range(0, len(marked), 1 << 20):
+        some = marked[at : at + (1 << 20)]
+        some.sort()
+        first = np.flatnonzero(np.diff(some >> 1, prepend=-1))
+        yield some[first] >> 1, np.add.reduceat(some & 1, first)
+
+
+def _packets_of(chunk: int, gathered: list[tuple[np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """The different codes of a chunk by part, with their counts in training texts, and in part -1 the codes of SHARED bytes."""
+    code, count = (np.concatenate(x) for x in zip(*gathered, strict=True))
+    gathered.clear()
+    order = np.argsort(code, kind="stable")
+    code, count = code[order], count[order]
+    first = np.flatnonzero(np.diff(code, prepend=-1))
+    code, count = code[first], np.add.reduceat(count, first)
     low = _sums(_turned_back(code[count > 0]) & _LOW, count[count > 0])
     part = (W.mix(code >> _REST) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
     order = np.argsort(part, kind="stable")
@@ -217,20 +238,21 @@ def _packets_of(chunk: int, marked: np.ndarray, parts: int) -> pa.RecordBatch:
 def _chunks(parts: int) -> Callable:
     """The documents with their chunk, and the codes of each chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, gathered = TaskContext.get().partitionId() << 32, []
+        chunk, size, gathered = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
             trained = ~batch["held_out"].fill_null(True).to_numpy(zero_copy_only=False)
             for piece in W.pieces(batch["text"], 1 << 20):
                 codes, firsts = _codes(piece, W.words_of(piece))
                 at = slice(piece.first, piece.first + len(firsts) - 1)
-                gathered.append(_turned(codes) << 1 | np.repeat(trained[at], np.diff(firsts)))
-                yield _rows(len(firsts) - 1, chunk=[chunk] * (len(firsts) - 1), **{x: batch[x][at] for x in ("doc_id", "text_key", "held_out", "text")})
-                if sum(map(len, gathered)) >= CHUNK_BYTES:
-                    marked, gathered = np.concatenate(gathered), []
-                    yield _packets_of(chunk, marked, parts)
-                    chunk += 1
+                docs = batch.select(["doc_id", "text_key", "held_out", "text"])[at]
+                gathered += _different(_turned(codes) << 1 | np.repeat(trained[at], np.diff(firsts)))
+                size += len(codes)
+                yield _rows(1, chunk=[chunk], documents=[_pack_documents(docs)])
+                if size >= CHUNK_BYTES:
+                    yield _packets_of(chunk, gathered, parts)
+                    chunk, size = chunk + 1, 0
         if gathered:
-            yield _packets_of(chunk, np.concatenate(gathered), parts)
+            yield _packets_of(chunk, gathered, parts)
     return run
 
 
@@ -317,29 +339,30 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 codes_known, found = (np.concatenate(x) for x in zip(*packets, strict=True))
                 order = np.argsort(codes_known)
                 codes_known, found, packets = codes_known[order], found[order], []
-            for piece in W.pieces(batch["text"]):
-                words = W.words_of(piece)
-                codes, firsts = _codes(piece, words)
-                slots = (W.mix(codes) & np.uint64(_RECENT - 1)).astype(np.int64)
-                each = known[slots]
-                new = np.flatnonzero(keys[slots] != codes)
-                value, which = np.unique(codes[new], return_inverse=True)
-                got = found[np.searchsorted(codes_known, value)]
-                each[new] = got[which]
-                keys[slots[new]], known[slots[new]] = codes[new], each[new]
-                total = np.add.reduceat(each, firsts[:-1])
-
-                place, there = _find(common, words.hashes.view(np.int64))
-                logs = np.where(there, np.log10(counts[place] + 1.0) if len(counts) else 0.0, 0.0)
-                base = np.diff(np.concatenate(([0], np.cumsum(logs)))[words.bounds])
-                n_common = np.diff(np.concatenate(([0], np.cumsum(there)))[words.bounds])
-                rare = np.concatenate(([0], np.cumsum(~there)))[words.bounds].astype(np.int32)
-                at = slice(piece.first, piece.first + len(total))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch[name][at] for name in ("doc_id", "text_key", "held_out")), pa.array(np.diff(words.bounds) + 1),
-                     pa.array(n_common), pa.array(base), pa.array(total),
-                     pa.ListArray.from_arrays(rare, pa.array(words.hashes[~there].view(np.int64)))],
-                    ["doc_id", "text_key", "held_out", "n_tokens", "n_common", "base", "score", "rare"])
+            for docs in map(_unpack_documents, batch["documents"]):
+                for piece in W.pieces(docs["text"]):
+                    words = W.words_of(piece)
+                    codes, firsts = _codes(piece, words)
+                    slots = (W.mix(codes) & np.uint64(_RECENT - 1)).astype(np.int64)
+                    each = known[slots]
+                    new = np.flatnonzero(keys[slots] != codes)
+                    value, which = np.unique(codes[new], return_inverse=True)
+                    got = found[np.searchsorted(codes_known, value)]
+                    each[new] = got[which]
+                    keys[slots[new]], known[slots[new]] = codes[new], each[new]
+                    total = np.add.reduceat(each, firsts[:-1])
+
+                    place, there = _find(common, words.hashes.view(np.int64))
+                    logs = np.where(there, np.log10(counts[place] + 1.0) if len(counts) else 0.0, 0.0)
+                    base = np.diff(np.concatenate(([0], np.cumsum(logs)))[words.bounds])
+                    n_common = np.diff(np.concatenate(([0], np.cumsum(there)))[words.bounds])
+                    rare = np.concatenate(([0], np.cumsum(~there)))[words.bounds].astype(np.int32)
+                    at = slice(piece.first, piece.first + len(total))
+                    yield pa.RecordBatch.from_arrays(
+                        [*(docs[name][at] for name in ("doc_id", "text_key", "held_out")), pa.array(np.diff(words.bounds) + 1),
+                         pa.array(n_common), pa.array(base), pa.array(total),
+                         pa.ListArray.from_arrays(rare, pa.array(words.hashes[~there].view(np.int64)))],
+                        ["doc_id", "text_key", "held_out", "n_tokens", "n_common", "base", "score", "rare"])
 
     answers = chunks.filter("part >= 0").repartition("part").sortWithinPartitions("part").mapInArrow(chances, _CHUNKS)
     together = chunks.filter("part is null").unionByName(answers).repartition("chunk")
