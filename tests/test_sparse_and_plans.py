@@ -1,5 +1,7 @@
 """Sparse jobs against their dense equivalents, and the shape of the physical plans."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +51,26 @@ def test_sparse_em_equals_dense_fit(spark, path):
     assert np.allclose(cmat, want.components, rtol=1e-8, atol=1e-10)
 
 
+def test_sparse_fit_holds_no_python_object_per_column(spark):
+    """What the driver holds must stay near the size of the model, however many columns have cells."""
+    from lowrank.operators.sparse_em import SparseState, fit_sparse_em_packed
+
+    width, n_rows, dim = 200_000, 400, 2
+    cells_df = spark.range(width).select(
+        F.lit("s").alias("dataset"), (F.col("id") % n_rows).alias("row_key"), F.col("id").cast("int").alias("col_idx"),
+        (1 + F.col("id") % 3).cast("double").alias("value"))
+    mu = cells_df.select("dataset", "col_idx", (F.col("value") / n_rows).alias("mu"))
+    frob_sq = sum((1 + j % 3) ** 2 for j in range(width)) * (1 - 1 / n_rows)
+    tracemalloc.start()
+    try:
+        (got,), comp = fit_sparse_em_packed(spark, cells_df, mu, [SparseState("s", n_rows, width, dim, 2, 1e-12, frob_sq, 0.0)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert got.iterations == 2 and comp.count() == width
+    assert peak < 16 * width * dim * 8
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
