@@ -141,14 +141,15 @@ def reduce_text_job(spark: SparkSession, input_path: str, output: str, dim: int
     columns, so the larger side can grow freely.
     """
     lines = read_text_files(spark, input_path).withColumn("dataset", F.lit("input"))
+    fields = F.length("line") - F.length(F.translate("line", ",", "")) + 1
     first = (
         lines.filter(F.regexp_replace("line", r"[ \t\r]", "") != "")
-        .agg(F.min(F.struct("path", "line_no", "line")).alias("f"))
+        .agg(F.min(F.struct("path", "line_no", fields.alias("fields"))).alias("f"))
         .collect()[0]["f"]
     )
     if first is None:
         raise ValueError(f"{input_path}: no data lines")
-    width = first["line"].count(",") + 1
+    width = first["fields"]
     if not 1 <= dim <= width:
         raise ValueError(f"dim must be within 1..{width}, got {dim}")
     widths = spark.createDataFrame([("input", width)], "dataset string, n_features int")
