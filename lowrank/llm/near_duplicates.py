@@ -9,20 +9,16 @@ Two small collections of hashed MinHash groups, `A` and `B`, are computed per se
 keys from 48 MinHashes instead of 384. Collections are as large as it takes for two sets at the limit to miss
 each other in all tables with a probability of at most 0.001: eight groups for 0.85, eleven for 0.8.
 
-Equal sets are one node, whatever their number. In each table the nodes are sorted by key and then by
-further groups, and every node is compared with the next few of its key: sorting brings the most similar
-ones together, so the candidates grow with the number of nodes and not with the square of a bucket. The
-tables are dealt out by ranges, which split a crowded key over tasks.
-
-In a crowded key, say of thousands of texts from one template, nodes further apart are not compared there. Such nodes
-meet again by their shingles: what a text and its copy have of their own is rare, so all nodes that share a rare shingle
-are compared, wherever they stand. Texts with nothing of their own are close to the template and reach each other through it: each
-node is also compared with the best-linked node of the groups that its candidates belong to. Every candidate is confirmed on whole sets.
+Equal sets are one node, whatever their number. Nodes that share a key, directly or through others, are a family. All
+nodes of a family are compared on whole sets, so no link within it is lost, however many nodes share a key. Only links that
+join two groups leave the task: they grow with the number of nodes, not with the square of a family. A
+family too large for one task is cut into blocks, and every two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +33,8 @@ from lowrank.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: MinHashes in a group, and how often two sets at the limit may share no key.
 GROUP_HASHES, MOST_MISSED = 3, 0.001
-#: How many of the next nodes of its key a node is compared with.
-REACH = 4
-#: A shingle is rare among the nodes of crowded keys if at most so many of them have it.
-RARE = 8
-#: How many further groups order the nodes of one key, 12 bits of each.
-ORDER_GROUPS = 5
+#: Shingles of a family that are compared in one task; two such blocks of a larger family.
+BLOCK_SHINGLES = 1 << 20
 
 
 def groups_for(similarity: float) -> int:
@@ -52,7 +44,7 @@ def groups_for(similarity: float) -> int:
     differ, count = 1 - similarity**GROUP_HASHES, 2
     while 2 * differ**count - differ ** (2 * count) > MOST_MISSED:
         count += 1
-    return max(count, ORDER_GROUPS)
+    return count
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -97,20 +89,15 @@ def _signatures(groups_each: int) -> Callable:
     return run
 
 
-def _tables(groups_each: int) -> Callable:
-    """Every node once for each pair of groups: the key, and other groups that bring similar nodes together."""
+def _tables(groups_each: int, tables: list[int]) -> Callable:
+    """The family of every node once for each table, with the node's key there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch["groups"].flatten().to_numpy().view(np.uint64).reshape(-1, 2 * groups_each)
-            for table in range(groups_each * groups_each):
+            for table in tables:
                 i, j = divmod(table, groups_each)
                 key = W.mix(groups[:, i] * np.uint64(3) + groups[:, groups_each + j] + np.uint64(table))
-                others = np.random.default_rng(table).permutation([x for x in range(2 * groups_each) if x not in (i, groups_each + j)])
-                near = np.zeros(len(key), np.uint64)
-                for other in others[:ORDER_GROUPS]:
-                    near = (near << np.uint64(12)) | (groups[:, other] & np.uint64(0xFFF))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(near.view(np.int64)), batch["node"]], ["key", "near", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch["family"]], ["key", "family"])
     return run
 
 
@@ -118,68 +105,42 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each node with the next REACH nodes of the same key; the rows come sorted.
+def _sharing_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of the first family of each key with all others that have it; the rows come sorted by key and family.
 
-    A node is paired with itself if its key has nodes further away, or may have some in another range.
+    The first and the last key may go on in other tasks, so the key itself stands beside the families there.
     """
-    keys, nodes, first = np.empty(0, np.int64), np.empty(0, np.int64), None
-    for batch in batches:
-        old = len(keys)
-        keys = np.concatenate((keys, batch["key"].to_numpy()))
-        nodes = np.concatenate((nodes, batch["node"].to_numpy()))
-        left, right = [], []
-        if first is None and len(keys):
-            first = nodes[: REACH + 1][keys[: REACH + 1] == keys[0]]
-            left, right = [first], [first]
-        for step in range(1, REACH + 2):
-            same = np.flatnonzero(keys[step:] == keys[:-step]) if len(keys) > step else np.empty(0, np.int64)
-            same = same[same + step >= old]
-            left.append(nodes[same])
-            right.append(nodes[same + step])
-        far = [left.pop(), right.pop()]
-        yield _pairs(np.concatenate((*left, *far)), np.concatenate((*right, *far)))
-        keys, nodes = keys[-REACH - 1 :], nodes[-REACH - 1 :]
-    if len(keys):
-        last = nodes[keys == keys[-1]]
-        yield _pairs(last, last)
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each shingle of each node, some nodes at a time."""
-    for batch in batches:
-        for row in range(0, len(batch), 256):
-            sets = [np.frombuffer(s.as_buffer(), np.int64) for s in batch["shingles"][row : row + 256]]
-            nodes = np.repeat(batch["node"].to_numpy()[row : row + 256], [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(nodes)], ["shingle", "node"])
-
-
-def _sharing_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of nodes that share a rare shingle; the rows come sorted by shingle."""
-    keys, nodes = np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def pairs(keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-        sizes = np.diff(np.append(starts, len(keys)))
-        few = np.repeat(sizes <= RARE, sizes)
-        keys, nodes = keys[few], nodes[few]
-        left, right = [nodes[:0]], [nodes[:0]]
-        for step in range(1, min(RARE, len(keys))):
-            same = np.flatnonzero(keys[step:] == keys[:-step])
-            left.append(nodes[same])
-            right.append(nodes[same + step])
-        found = np.unique(np.stack((np.concatenate(left), np.concatenate(right))), axis=1)
-        return _pairs(*found)
-
+    key = first = None
     for batch in batches:
-        keys, nodes = (np.concatenate((old, batch[name].to_numpy())) for old, name in ((keys, "shingle"), (nodes, "node")))
+        keys, families = batch["key"].to_numpy(), batch["family"].to_numpy()
         if not len(keys):
             continue
-        # The last shingle may go on in the next batch; of a common one, a few rows are enough to know it.
-        cut = int(np.searchsorted(keys, keys[-1]))
-        yield pairs(keys[:cut], nodes[:cut])
-        keys, nodes = keys[cut:][: RARE + 1], nodes[cut:][: RARE + 1]
-    yield pairs(keys, nodes)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        firsts = families[starts]
+        if key is None:
+            yield _pairs(keys[:1], firsts[:1])
+        elif keys[0] == key:
+            firsts[0] = first
+        firsts_of = np.repeat(firsts, np.diff(np.append(starts, len(keys))))
+        others = firsts_of != families
+        yield _pairs(firsts_of[others], families[others])
+        key, first = keys[-1], firsts[-1]
+    if key is not None:
+        yield _pairs(np.array([key]), np.array([first]))
+
+
+def _families(nodes: DataFrame, groups_each: int) -> DataFrame:
+    """Nodes (node, n_shingles) that share keys with others, with their family and the number of blocks that it is cut into."""
+    placed = nodes.select("node", "groups", "n_shingles", F.col("node").alias("family"))
+    # The first tables have each group once and join most of a family; the others then lead to few new pairs.
+    early = [i * (groups_each + 1) for i in range(groups_each)]
+    for tables in (early, [t for t in range(groups_each * groups_each) if t not in early]):
+        keyed = placed.select("groups", "family").mapInArrow(_tables(groups_each, tables), "key long, family long")
+        spread = keyed.repartitionByRange("key", "family").sortWithinPartitions("key", "family")
+        roots = components(spread.mapInArrow(_sharing_keys, "a long, b long")).withColumnRenamed("node", "family")
+        placed = materialize(placed.join(roots, "family", "left").withColumn("family", F.coalesce("root", "family")).drop("root"))
+    sizes = placed.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).filter("n > 1")
+    return placed.join(sizes, "family").select("node", "family", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,46 +153,67 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["node", "shingles"])
 
 
-def _confirm(similarity: float) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joining_links(sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of places of similar sets; together they connect all that similar pairs connect."""
+    sizes = np.array([len(x) for x in sets])
+    bounds, owner = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(sets)), sizes)
+    values = np.concatenate(sets)
+    # Sets differ in at least as many shingles as there are bits that only one of them has an odd number of shingles for.
+    width = 64 * max(1, int(sizes.mean()) // 32)
+    odd = np.bincount(owner * width + (values % np.uint64(width)).astype(np.int64), minlength=len(sets) * width) & 1
+    odd = np.packbits(odd.astype(bool)).view(np.uint64).reshape(len(sets), -1)
+    different, codes = np.unique(values, return_inverse=True)
+    marked = np.zeros(len(different), np.int64)
+
+    left, left_odd = np.arange(len(sets)), odd
+    while len(left) > 1:
+        reached, left, left_odd = [int(left[0])], left[1:], left_odd[1:]
+        for one in reached:
+            both = sizes[one] + sizes[left]
+            apart = np.bitwise_count(left_odd ^ odd[one]).sum(axis=1, dtype=np.int64)
+            near = np.flatnonzero(apart <= both * (1 - similarity) / (1 + similarity) + 1e-5)
+            if not len(near):
+                continue
+            own, lengths = codes[bounds[one] : bounds[one + 1]], sizes[left[near]]
+            starts = np.cumsum(lengths) - lengths
+            marked[own] = 1
+            shared = np.add.reduceat(marked[codes[np.repeat(bounds[left[near]] - starts, lengths) + np.arange(lengths.sum())]], starts)
+            marked[own] = 0
+            near = near[shared + 1e-6 >= similarity * (both[near] - shared)]
+            found = left[near].tolist()
+            yield from ((one, other) for other in found)
+            reached += found
+            left, left_odd = np.delete(left, near), np.delete(left_odd, near, axis=0)
+
+
+def _compare(similarity: float) -> Callable:
+    """Links between the nodes that are to be compared with each other; the rows come sorted by family and blocks."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            linked = []
-            for one, other in zip(batch["one"], batch["other"], strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-                both = np.concatenate((x, y))
-                both.sort()
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(shared + 1e-6 >= similarity * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-    return run
-
-
-def _linked(candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The candidates (a, b) whose whole sets are similar enough."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
-    return candidates.join(one, "a").join(other, "b").mapInArrow(_confirm(similarity), "a long, b long")
+            together = zip(*(batch[name].to_pylist() for name in ("family", "low", "high")), strict=True)
+            yield from zip(together, batch["node"].to_pylist(), batch["shingles"], strict=True)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links: list[tuple[int, int]] = []
+        for _, group in groupby(rows(batches), lambda row: row[0]):
+            nodes, sets = zip(*((node, np.frombuffer(s.as_buffer(), np.uint64)) for _, node, s in group), strict=True)
+            links += ((nodes[a], nodes[b]) for a, b in _joining_links(sets, similarity))
+            if len(links) > 10_000:
+                yield _pairs(*np.array(links).T)
+                links = []
+        if links:
+            yield _pairs(*np.array(links).T)
+    return run
 
-def _with_hubs(candidates: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of each node with the best-linked node of every other group that holds one of its candidates.
 
-    In a large family of copies, a text may be near the original while the few copies that it was
-    compared with have strayed too far from it.
-    """
-    # Links count for a node; candidates that came to nothing count against it.
-    tried = candidates.withColumn("count", F.lit(-1)).unionByName(links.withColumn("count", F.lit(2)))
-    ends = tried.select(F.explode(F.array("a", "b")).alias("node"), "count").groupBy("node").agg(F.sum("count").alias("count"))
-    hubs = roots.select("root", "node").unionByName(roots.select("root", F.col("root").alias("node"))).distinct()
-    hubs = hubs.join(ends, "node").groupBy("root").agg(F.max(F.struct("count", "node"))["node"].alias("hub"))
-    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root")).distinct().join(hubs, "root")
-    # Linked nodes share a group, so only the other candidates can lead to a new one.
-    apart = candidates.join(links, ["a", "b"], "left_anti")
-    both = apart.unionByName(apart.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    own = members.select(F.col("node").alias("a"), F.col("root").alias("own"))
-    near = both.join(members.select(F.col("node").alias("b"), "root", "hub"), "b").select("a", "root", "hub").distinct()
-    near = near.join(own, "a", "left").filter(~F.col("root").eqNullSafe(F.col("own")))
-    return near.select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).distinct()
+def _linked(families: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the similar nodes of each family."""
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    met = families.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.filter("blocks = 1 or block <> other").select(
+        "node", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    together = met.join(sets, "node").repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
+    return together.mapInArrow(_compare(similarity), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
@@ -247,26 +229,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     full = signed.filter("n_shingles > 0")
     # The text that stands for a node: a copy with the smallest id; a null id counts only if there is no other.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
-    nodes = materialize(full.groupBy(F.col("set_key").alias("node")).agg(first, F.min("groups").alias("groups")).select(
-        "node", "groups", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")))
-
-    tables = nodes.select("node", "groups").mapInArrow(_tables(groups_each), "key long, near long, node long")
-    spread = tables.repartitionByRange("key", "near").sortWithinPartitions("key", "near", "node")
-    found = materialize(spread.select("key", "node").mapInArrow(_neighbours, "a long, b long").distinct())
+    nodes = materialize(full.groupBy(F.col("set_key").alias("node")).agg(
+        first, F.min("groups").alias("groups"), F.min("n_shingles").alias("n_shingles")).select(
+        "node", "groups", "n_shingles", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")))
 
-    wanted = nodes.join(found.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    families = materialize(_families(nodes, groups_each))
+    wanted = nodes.join(families.select("node"), "node")
     same = docs["doc_id"].eqNullSafe(wanted["first_id"]) & (F.xxhash64(docs["text"]) == wanted["first_key"])
-    sets = materialize(docs.join(wanted, same).select("text", F.col("node").alias("set_key")).mapInArrow(
-        _packed_sets, "node long, shingles binary").dropDuplicates(["node"]))
-
-    crowded = found.filter("a = b").select(F.col("a").alias("node"))
-    shingles = sets.join(crowded, "node", "left_semi").mapInArrow(_unpacked, "shingle long, node long")
-    sharing = shingles.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_sharing_rare, "a long, b long")
-    candidates = materialize(found.filter("a < b").unionByName(sharing).distinct())
-    links = materialize(_linked(candidates, sets, similarity))
-    roots = components(links)
-    more = _linked(_with_hubs(candidates, links, roots), sets, similarity)
-    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    sets = docs.join(wanted, same).select("text", F.col("node").alias("set_key")).mapInArrow(
+        _packed_sets, "node long, shingles binary").dropDuplicates(["node"])
+    roots = components(_linked(families, sets, similarity))
     roots = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_id")
     smallest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = roots.join(smallest, "root").select(F.col("node").alias("set_key"), "component_id")

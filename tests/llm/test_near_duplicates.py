@@ -84,3 +84,14 @@ def test_copies_inside_a_large_family(spark, size):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
     assert sum(got[a] == got[b] for a, b in copies.items()) == len(copies)
+
+
+def test_copies_made_of_common_passages(spark):
+    """Texts put together from the same twelve passages: no shingle tells a text and its shortened copy from the others."""
+    rng = random.Random(3)
+    passages = [[f"p{i}w{k}" for k in range(25)] for i in range(12)]
+    texts = [sum(rng.sample(passages, 10), []) for _ in range(4000)]
+    texts += [words[:216] for words in texts[:1000]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert [i for i in range(1000) if got[i] != got[4000 + i]] == []
