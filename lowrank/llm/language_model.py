@@ -40,6 +40,8 @@ SHARED = 4
 LEAST_PARTS, PART_WORDS = 256, 1_000_000
 #: Text in a chunk, whose codes are sorted in memory.
 CHUNK_BYTES = 16 << 20
+#: A chunk's codes are put in order in so many steps, each for a share of the parts.
+SHARES = 16
 _LOW = (1 << 8 * SHARED) - 1
 _RECENT = 1 << 20
 #: Bits of a code beside the SHARED bytes.
@@ -216,21 +218,39 @@ def _different(marked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield some[first] >> 1, np.add.reduceat(some & 1, first)
 
 
-def _packets_of(chunk: int, gathered: list[tuple[np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
-    """The different codes of a chunk by part, with their counts in training texts, and in part -1 the codes of SHARED bytes."""
-    code, count = (np.concatenate(x) for x in zip(*gathered, strict=True))
-    gathered.clear()
-    order = np.argsort(code, kind="stable")
-    code, count = code[order], count[order]
-    first = np.flatnonzero(np.diff(code, prepend=-1))
-    code, count = code[first], np.add.reduceat(count, first)
-    low = _sums(_turned_back(code[count > 0]) & _LOW, count[count > 0])
-    part = (W.mix(code >> _REST) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
-    order = np.argsort(part, kind="stable")
-    code, count, part = code[order], count[order], part[order]
-    edges = [*np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1)).tolist(), len(part)]
-    spans = list(zip(edges[:-1], edges[1:], strict=True))
-    packets = [(-1, *low), *((int(part[a]), code[a:b], count[a:b]) for a, b in spans)]
+def _by_share(code: np.ndarray, count: np.ndarray, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Codes and counts, split into SHARES by their part of the model."""
+    share = (W.mix(code >> _REST) % np.uint64(parts) % np.uint64(SHARES)).astype(np.uint8)
+    order = np.argsort(share, kind="stable")
+    edges = np.cumsum(np.bincount(share, minlength=SHARES))[:-1]
+    return list(zip(np.split(code[order], edges), np.split(count[order].astype(np.uint32), edges), strict=True))
+
+
+def _packets_of(chunk: int, gathered: list[list[tuple[np.ndarray, np.ndarray]]], parts: int) -> Iterator[pa.RecordBatch]:
+    """The different codes of a chunk by part, with their counts in training texts, and in part -1 the codes of SHARED bytes.
+
+    Only one share of the parts is put in order at a time.
+    """
+    low = np.empty(0, np.int64), np.empty(0, np.int64)
+    for share in zip(*gathered, strict=True):
+        code, count = (np.concatenate(x) for x in zip(*share, strict=True))
+        if not len(code):
+            continue
+        order = np.argsort(code, kind="stable")
+        code, count = code[order], count[order].astype(np.int64)
+        first = np.flatnonzero(np.diff(code, prepend=-1))
+        code, count = code[first], np.add.reduceat(count, first)
+        trained = count > 0
+        low = _sums(np.concatenate((low[0], _turned_back(code[trained]) & _LOW)), np.concatenate((low[1], count[trained])))
+        part = (W.mix(code >> _REST) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
+        order = np.argsort(part, kind="stable")
+        code, count, part = code[order], count[order], part[order]
+        edges = [*np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1)).tolist(), len(part)]
+        yield _packed(chunk, [(int(part[a]), code[a:b], count[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)])
+    yield _packed(chunk, [(-1, *low)])
+
+
+def _packed(chunk: int, packets: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return _rows(len(packets), chunk=[chunk] * len(packets), part=[x[0] for x in packets], size=[len(x[1]) for x in packets],
                  codes=[_pack_codes(x[1]) for x in packets], numbers=[_pack(x[2]) for x in packets])
 
@@ -245,14 +265,15 @@ def _chunks(parts: int) -> Callable:
                 codes, firsts = _codes(piece, W.words_of(piece))
                 at = slice(piece.first, piece.first + len(firsts) - 1)
                 docs = batch.select(["doc_id", "text_key", "held_out", "text"])[at]
-                gathered += _different(_turned(codes) << 1 | np.repeat(trained[at], np.diff(firsts)))
+                marked = _turned(codes) << 1 | np.repeat(trained[at], np.diff(firsts))
+                gathered += (_by_share(code, count, parts) for code, count in _different(marked))
                 size += len(codes)
                 yield _rows(1, chunk=[chunk], documents=[_pack_documents(docs)])
                 if size >= CHUNK_BYTES:
-                    yield _packets_of(chunk, gathered, parts)
-                    chunk, size = chunk + 1, 0
+                    yield from _packets_of(chunk, gathered, parts)
+                    chunk, size, gathered = chunk + 1, 0, []
         if gathered:
-            yield _packets_of(chunk, gathered, parts)
+            yield from _packets_of(chunk, gathered, parts)
     return run
 
 

@@ -1,10 +1,14 @@
 import math
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from lowrank.llm import language_model
 from lowrank.llm.language_model import build_levels, log_chances, score
 
 
@@ -94,3 +98,18 @@ def test_equal_to_a_plain_model(spark, monkeypatch):
     got = {r.doc_id: r.score for r in score(docs, F.col("doc_id") % 5 == 3).collect()}
     training = [t for i, t in enumerate(texts) if i % 5 != 3]
     assert all(math.isclose(got[i], plain_score(t, training), rel_tol=1e-9) for i, t in enumerate(texts))
+
+
+def test_memory_of_a_chunk(monkeypatch):
+    """A chunk of different codes is put in order a share at a time, not all at once."""
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    letters = np.random.default_rng(1).integers(97, 123, 6_000_000, dtype=np.uint8)
+    texts = [part.tobytes().decode() for part in np.split(letters, 600)]
+    ids = pa.array(range(600))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array([False] * 600), pa.array(texts)], ["doc_id", "text_key", "held_out", "text"])
+    tracemalloc.start()
+    packets = sum(len(rows) - rows["part"].null_count for rows in language_model._chunks(256)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert packets == 257
+    assert peak < 30 * len(letters), peak / len(letters)
