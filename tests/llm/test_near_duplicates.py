@@ -95,3 +95,13 @@ def test_copies_made_of_common_passages(spark):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
     assert [i for i in range(1000) if got[i] != got[4000 + i]] == []
+
+
+def test_one_text_stays_of_each_made_of_common_passages(spark):
+    """The same at the corpus pipeline's limit: a shortened copy has the larger id and goes."""
+    rng = random.Random(4)
+    passages = [[f"p{i}w{k}" for k in range(25)] for i in range(12)]
+    texts = [sum(rng.sample(passages, 10), []) for _ in range(4000)]
+    texts += [words[:205] for words in texts[:1000]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert corpus_pipeline.one_of_each(spark, docs, "").filter("doc_id >= 4000").count() == 0
