@@ -71,6 +71,31 @@ def test_sparse_fit_holds_no_python_object_per_column(spark):
     assert peak < 16 * width * dim * 8
 
 
+def test_components_are_no_local_table(spark, monkeypatch):
+    """A local table holds every row as an object in the driver's heap; loadings must be written from tasks."""
+    from lowrank.operators import sparse_em
+
+    leaves = []
+
+    def watched(df, write=sparse_em.materialize):
+        plan = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves.extend(plan.apply(i).nodeName() for i in range(plan.size()))
+        return write(df)
+
+    monkeypatch.setattr(sparse_em, "materialize", watched)
+    width = 150_001
+    cells_df = spark.range(0, width, 2).select(
+        F.lit("s").alias("dataset"), (F.col("id") % 50).alias("row_key"), F.col("id").cast("int").alias("col_idx"),
+        F.lit(1.0).alias("value"))
+    mu = cells_df.select("dataset", "col_idx", F.lit(0.02).alias("mu"))
+    (got,), comp = sparse_em.fit_sparse_em_packed(
+        spark, cells_df, mu, [sparse_em.SparseState("s", 50, width, 2, 1, 1e-12, width / 2 * 0.98, 0.0)])
+    assert "LocalRelation" not in leaves
+    rows = comp.orderBy("col_idx").toArrow()
+    assert rows["col_idx"].to_pylist() == list(range(0, width, 2))
+    assert np.array_equal(np.array(rows["comp"].to_pylist()), got.components[::2])
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
