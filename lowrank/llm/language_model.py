@@ -42,6 +42,8 @@ LEAST_PARTS, PART_WORDS = 256, 1_000_000
 CHUNK_BYTES = 16 << 20
 #: A chunk's codes are put in order in so many steps, each for a share of the parts.
 SHARES = 16
+#: How hard zstd works on what is written and moved most: texts, codes and chances.
+PACK_LEVEL = 6
 _LOW = (1 << 8 * SHARED) - 1
 _RECENT = 1 << 20
 #: Bits of a code beside the SHARED bytes.
@@ -157,9 +159,13 @@ def _turned_back(turned: np.ndarray) -> np.ndarray:
     return (turned >> 8 & (1 << _REST - 8) - 1) << 8 * (SHARED + 1) | turned >> _REST << 8 | turned & 255
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed. Bytes of equal weight stand together, most of them zero."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+def _compressed(data: bytes, level: int = PACK_LEVEL) -> bytes:
+    return pa.Codec("zstd", compression_level=level).compress(data, asbytes=True)
+
+
+def _pack(values: np.ndarray, level: int = 1) -> bytes:
+    """Whole numbers, compressed. Bytes of equal weight stand together, most of them zero; counts gain nothing from a higher level."""
+    return _compressed(values.view(np.uint8).reshape(-1, 8).T.tobytes(), level)
 
 
 def _unpack(packed: bytes, count: int) -> np.ndarray:
@@ -168,7 +174,7 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
 
 
 def _pack_codes(ascending: np.ndarray) -> bytes:
-    return _pack(np.diff(ascending, prepend=0))
+    return _pack(np.diff(ascending, prepend=0), PACK_LEVEL)
 
 
 def _unpack_codes(packed: bytes, count: int) -> np.ndarray:
@@ -188,7 +194,7 @@ def _rows(count: int, **columns: list) -> pa.RecordBatch:
 def _pack_documents(docs: pa.RecordBatch) -> bytes:
     """Some documents as a compressed Arrow stream. Whole texts are written once and moved once, so their size counts."""
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=PACK_LEVEL))
     with pa.ipc.new_stream(sink, docs.schema, options=options) as stream:
         stream.write_batch(docs)
     return sink.getvalue().to_pybytes()
@@ -342,7 +348,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             ends = np.cumsum([len(x) for x in codes])
             yield _rows(len(rows), chunk=[row["chunk"] for row in rows], part=[row["part"] for row in rows],
                         size=[row["size"] for row in rows], codes=[row["codes"] for row in rows],
-                        numbers=[pa.compress(x.tobytes(), "zstd", asbytes=True) for x in np.split(found, ends[:-1])])
+                        numbers=[_compressed(x.tobytes()) for x in np.split(found, ends[:-1])])
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = words_sent.value

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lowrank.llm import language_model
 from lowrank.llm.language_model import build_levels, log_chances, score
+from lowrank.sources.tables import read_table
 
 
 def model(data, order):
@@ -113,3 +114,14 @@ def test_memory_of_a_chunk(monkeypatch):
     tracemalloc.stop()
     assert packets == 257
     assert peak < 30 * len(letters), peak / len(letters)
+
+
+def test_moved_texts_are_packed_tightly(spark, sf001):
+    """Whole texts are the largest part of what goes through the shuffle."""
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text").orderBy("doc_id").limit(400).toArrow().combine_chunks().to_batches()[0]
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as stream:
+        stream.write_batch(docs)
+    packed = language_model._pack_documents(docs)
+    assert len(packed) < 0.97 * sink.getvalue().size
+    assert language_model._unpack_documents(pa.scalar(packed, pa.binary())).equals(docs)
