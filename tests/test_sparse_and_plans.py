@@ -71,6 +71,26 @@ def test_sparse_fit_holds_no_python_object_per_column(spark):
     assert peak < 16 * width * dim * 8
 
 
+def test_sparse_fit_reuses_the_arrays_of_the_model(spark):
+    """Every step must fill the same two arrays: new ones of the model's size add up in the driver."""
+    from lowrank.operators.sparse_em import SparseState, fit_sparse_em_packed
+
+    width, n_rows, dim = 400_000, 400, 4
+    cells_df = spark.range(width).select(
+        F.lit("s").alias("dataset"), (F.col("id") % n_rows).alias("row_key"), F.col("id").cast("int").alias("col_idx"),
+        (1 + F.col("id") % 3).cast("double").alias("value"))
+    mu = cells_df.select("dataset", "col_idx", (F.col("value") / n_rows).alias("mu"))
+    frob_sq = sum((1 + j % 3) ** 2 for j in range(width)) * (1 - 1 / n_rows)
+    tracemalloc.start()
+    try:
+        (got,), _ = fit_sparse_em_packed(spark, cells_df, mu, [SparseState("s", n_rows, width, dim, 3, 1e-12, frob_sq, 0.0)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert got.iterations == 3
+    assert peak < 3.5 * width * dim * 8
+
+
 def test_components_are_no_local_table(spark, monkeypatch):
     """A local table holds every row as an object in the driver's heap; loadings must be written from tasks."""
     from lowrank.operators import sparse_em
